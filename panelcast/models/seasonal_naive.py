@@ -12,12 +12,12 @@ grouping-sets aggregation.
 
 from __future__ import annotations
 
-import json
 import time as _time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.models.persist import read_metadata, write_metadata
 from panelcast.operators.metrics import clip_negative
 from panelcast.operators.stats import attach_levels, hierarchical_stats
 from panelcast.spec import DEFAULT_SPEC, PanelSpec
@@ -68,11 +68,16 @@ class SeasonalNaiveForecaster:
         self.clip = clip
         self.history_: DataFrame | None = None
         self.stats_: DataFrame | None = None
+        self.side_tables_: dict[str, DataFrame] = {}
         self.fitted_at_: str | None = None
 
-    def fit(self, history: DataFrame) -> "SeasonalNaiveForecaster":
+    def fit(self, history: DataFrame, covariates: DataFrame | None = None,
+            stores: DataFrame | None = None) -> "SeasonalNaiveForecaster":
+        """Keep the history and its statistics; covariate and store tables are kept
+        with the model so a saved copy carries every table it was fitted with."""
         s = self.spec
         self.history_ = history.select(*s.series_time, s.target)
+        self.side_tables_ = {n: t for n, t in (("covariates", covariates), ("stores", stores)) if t is not None}
         self.stats_ = hierarchical_stats(self.history_, s)
         self.fitted_at_ = _time.strftime("%Y-%m-%dT%H:%M:%SZ", _time.gmtime())
         return self
@@ -95,7 +100,10 @@ class SeasonalNaiveForecaster:
         spark = self.history_.sparkSession
         self.history_.write.mode("errorifexists").parquet(f"{path}/history")
         self.stats_.write.mode("errorifexists").parquet(f"{path}/stats")
+        for name, table in self.side_tables_.items():
+            table.write.mode("errorifexists").parquet(f"{path}/side/{name}")
         meta = {"model": self.name, "fitted_at": self.fitted_at_, "params": self.params(),
+                "side_tables": sorted(self.side_tables_),
                 "spec": {"keys": list(self.spec.keys), "time": self.spec.time,
                          "target": self.spec.target, "holiday": self.spec.holiday}}
         write_metadata(spark, f"{path}/metadata", meta)
@@ -109,15 +117,7 @@ class SeasonalNaiveForecaster:
         obj = cls(spec, **meta["params"])
         obj.history_ = spark.read.parquet(f"{path}/history")
         obj.stats_ = spark.read.parquet(f"{path}/stats")
+        obj.side_tables_ = {n: spark.read.parquet(f"{path}/side/{n}") for n in meta.get("side_tables", [])}
         obj.fitted_at_ = meta["fitted_at"]
         return obj
 
-
-def write_metadata(spark: SparkSession, path: str, meta: dict) -> None:
-    """Metadata as one JSON text row, written through Spark so any file system works."""
-    spark.createDataFrame([(json.dumps(meta, sort_keys=True),)], "value string") \
-        .coalesce(1).write.mode("errorifexists").text(path)
-
-
-def read_metadata(spark: SparkSession, path: str) -> dict:
-    return json.loads(spark.read.text(path).first()[0])
