@@ -1,0 +1,90 @@
+"""Compare a Spark query with its DuckDB SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+from panelcast.sources.tables import TABLE_NAMES
+
+SQL_DIR = os.path.join(os.path.dirname(__file__), "..", "panelcast", "plans", "sql")
+
+
+def read_sql(name: str) -> str:
+    with open(os.path.join(SQL_DIR, f"{name}.sql")) as fh:
+        return fh.read()
+
+
+def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
+    con = duckdb.connect()
+    for t in TABLE_NAMES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    return con.execute(sql).df()
+
+
+def _norm(v):
+    if v is None or v is pd.NA or v is pd.NaT:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        try:
+            v = v.item()
+        except (ValueError, AttributeError):
+            pass
+    if isinstance(v, pd.Timestamp):
+        return v.date()
+    if isinstance(v, bool):
+        return v
+    return v
+
+
+def _key(row):
+    def one(v):
+        if v is None:
+            return (0, 0.0, "")
+        if isinstance(v, (int, float)) and not isinstance(v, bool):
+            return (1, round(float(v), 4), "")
+        return (2, 0.0, str(v))
+    return tuple(one(v) for v in row)
+
+
+def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
+    out = [tuple(_norm(v) for v in rec) for rec in df[columns].itertuples(index=False, name=None)]
+    return sorted(out, key=_key)
+
+
+def close(a, b, rel=1e-9, abs_tol=1e-6) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) or isinstance(b, float):
+        try:
+            return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
+        except (TypeError, ValueError):
+            return False
+    if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
+        return str(a)[:10] == str(b)[:10]
+    return a == b or str(a) == str(b)
+
+
+def compare(spark_df, sql: str, data_dir: str) -> list[str]:
+    """Differences between the Spark result and the SQL result (empty when they agree)."""
+    expected = duckdb_frame(sql, data_dir)
+    got = spark_df.toPandas()
+    problems = []
+    if list(got.columns) != list(expected.columns):
+        problems.append(f"columns differ: {list(got.columns)} vs {list(expected.columns)}")
+        return problems
+    if len(got) != len(expected):
+        problems.append(f"row counts differ: {len(got)} vs {len(expected)}")
+        return problems
+    cols = list(got.columns)
+    for i, (a, b) in enumerate(zip(rows_of(got, cols), rows_of(expected, cols))):
+        if not all(close(x, y) for x, y in zip(a, b)):
+            problems.append(f"row {i}: {a} vs {b}")
+            if len(problems) > 5:
+                break
+    return problems
