@@ -37,3 +37,8 @@ def sf_small(data_root):
 @pytest.fixture(scope="session")
 def sf_mid(data_root):
     return os.path.join(data_root, "sf0.01")
+
+
+import sys
+
+sys.path.insert(0, os.path.dirname(__file__))
