@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from panelcast.models.persist import read_metadata, write_metadata
 from panelcast.operators.metrics import clip_negative
 from panelcast.operators.stats import attach_levels, hierarchical_stats
+from panelcast.session import cut_lineage
 from panelcast.spec import DEFAULT_SPEC, PanelSpec
 
 _FALLBACK = {
@@ -42,7 +43,8 @@ def seasonal_naive(history: DataFrame, requests: DataFrame, stats: DataFrame | N
     """
     output = output or spec.target
     if stats is None:
-        stats = hierarchical_stats(history, spec, by=by)
+        # Four fallback levels read the statistics: materialise them once.
+        stats = cut_lineage(hierarchical_stats(history, spec, by=by))
     lagged = history.select(
         *by, *spec.keys, F.date_add(F.col(spec.time), season_days).alias(spec.time),
         F.col(spec.target).alias("_lag"))
@@ -78,7 +80,7 @@ class SeasonalNaiveForecaster:
         s = self.spec
         self.history_ = history.select(*s.series_time, s.target)
         self.side_tables_ = {n: t for n, t in (("covariates", covariates), ("stores", stores)) if t is not None}
-        self.stats_ = hierarchical_stats(self.history_, s)
+        self.stats_ = cut_lineage(hierarchical_stats(self.history_, s))
         self.fitted_at_ = _time.strftime("%Y-%m-%dT%H:%M:%SZ", _time.gmtime())
         return self
 

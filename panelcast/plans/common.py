@@ -5,14 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators.history import history_columns, resolve_history
+from panelcast.session import cut_lineage
 from panelcast.sources.tables import read_table
 from panelcast.spec import DEFAULT_SPEC
 
 
-def history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """H: the resolved history of the sales feed in ``data_dir`` (latest delivery wins)."""
+def history(spark: SparkSession, data_dir: str, materialize: bool = True) -> DataFrame:
+    """H: the resolved history of the sales feed in ``data_dir`` (latest delivery wins).
+
+    Jobs read H several times (folds, statistics, lags), so by default it is
+    materialised once to the reliable checkpoint folder instead of resolving
+    the raw feed again for every use.
+    """
     kept, _ = resolve_history(read_table(spark, data_dir, "weekly_sales"), DEFAULT_SPEC)
-    return history_columns(kept, DEFAULT_SPEC)
+    h = history_columns(kept, DEFAULT_SPEC)
+    return cut_lineage(h) if materialize else h
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from panelcast.operators.lags import add_calendar_lags, add_rolling, add_row_lag
     tail_statistics
 from panelcast.operators.stats import aggregate_lookup, hierarchical_stats
 from panelcast.plans import common
-from panelcast.session import new_output_dir
+from panelcast.session import cut_lineage, new_output_dir
 from panelcast.sources.tables import write_table
 from panelcast.spec import DEFAULT_SPEC, MARKDOWN_COLUMNS, STORE_MEDIAN_COLUMNS
 
@@ -157,7 +157,7 @@ def approx_hierarchical_medians(spark: SparkSession, data_dir: str) -> DataFrame
 
 def aggregate_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series, store, department and global means and medians for each request row."""
-    stats = hierarchical_stats(common.history(spark, data_dir))
+    stats = cut_lineage(hierarchical_stats(common.history(spark, data_dir)))
     req = common.requests(spark, data_dir).select(*KEY)
     out = aggregate_lookup(req, stats)
     return out.select(*KEY, "store_dept_mean", "store_dept_median", "store_mean", "store_median",
