@@ -1,11 +1,13 @@
 """Hierarchical statistics of the target: by series, store, department and overall.
 
-All four levels come from one grouping-sets aggregation (a cube over store and
-department), so the history is shuffled once. Medians are exact by default
-(``percentile`` interpolates, so an even count averages the two middle values).
-An exact median keeps each group's values in one buffer; for histories where
-one group is too large for that, ``approx_hierarchical_stats`` uses
-``percentile_approx`` with a stated rank error instead.
+Every history row is listed once per level (series, store, department,
+global), so counts, means and medians of all four levels share one grouping.
+Medians are exact by default and interpolate (an even count averages the two
+middle values); they are computed in two bounded passes
+(``panelcast.operators.quantiles``), so a department or store that holds a
+large share of the rows, or the global level, never has to fit in one
+buffer. ``median='approx'`` takes ``percentile_approx`` with a stated rank
+error in a single cube aggregation instead.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.operators.quantiles import exact_median_by
 from panelcast.spec import DEFAULT_SPEC, PanelSpec
 
 LEVELS = ("store_dept", "store", "dept", "global")
@@ -41,9 +44,8 @@ def hierarchical_stats(history: DataFrame, spec: PanelSpec = DEFAULT_SPEC,
     """
     y = F.col(spec.target)
     if median == "exact":
-        med = F.median(y)
-    else:
-        med = F.percentile_approx(y, 0.5, int(round(1.0 / relative_error)))
+        return _exact_hierarchical_stats(history, spec, by)
+    med = F.percentile_approx(y, 0.5, int(round(1.0 / relative_error)))
     agg = _grouped(history, by, spec).agg(
         F.count(F.lit(1)).alias("rows"), F.avg(y).alias("mean"), med.cast("double").alias("median"),
         F.grouping(spec.store).alias("_gs"), F.grouping(spec.dept).alias("_gd"))
@@ -53,6 +55,31 @@ def hierarchical_stats(history: DataFrame, spec: PanelSpec = DEFAULT_SPEC,
         F.col("rows").cast("bigint").alias("rows"), "mean", "median")
 
 
+def _exact_hierarchical_stats(history: DataFrame, spec: PanelSpec, by: tuple[str, ...]) -> DataFrame:
+    """Each row is listed once per level under non-null level keys (0 where a level
+    ignores a key), so counts, means and the two-pass exact medians share one
+    grouping; the unused keys become null again at the end."""
+    s, d = F.col(spec.store), F.col(spec.dept)
+    zero_s, zero_d = F.lit(0).cast("bigint"), F.lit(0).cast("int")
+    levels = F.array(
+        F.struct(F.lit("store_dept").alias("level"), s.alias("_s"), d.alias("_d")),
+        F.struct(F.lit("store").alias("level"), s.alias("_s"), zero_d.alias("_d")),
+        F.struct(F.lit("dept").alias("level"), zero_s.alias("_s"), d.alias("_d")),
+        F.struct(F.lit("global").alias("level"), zero_s.alias("_s"), zero_d.alias("_d")))
+    rows = history.select(*by, F.col(spec.target).alias("_y"), F.explode(levels).alias("_l")) \
+        .select(*by, "_y", "_l.level", "_l._s", "_l._d")
+    keys = [*by, "level", "_s", "_d"]
+    agg = rows.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("rows"), F.avg("_y").alias("mean"))
+    med = exact_median_by(rows, keys, "_y", "median")
+    out = agg.join(med, keys, "left")
+    lvl = F.col("level")
+    return out.select(
+        "level", *by,
+        F.when(lvl.isin("store_dept", "store"), F.col("_s")).alias(spec.store),
+        F.when(lvl.isin("store_dept", "dept"), F.col("_d")).alias(spec.dept),
+        "rows", "mean", "median")
+
+
 def level_table(stats: DataFrame, level: str, value: str, alias: str,
                 spec: PanelSpec = DEFAULT_SPEC, by: tuple[str, ...] = ()) -> DataFrame:
     """The rows of one level, keyed by that level's columns, with one value renamed."""

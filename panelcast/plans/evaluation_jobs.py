@@ -11,9 +11,9 @@ from panelcast.operators.folds import distinct_dates, expanding_folds, fold_rows
 from panelcast.operators.metrics import clip_negative, mae as _mae, metric_report as _report, \
     metric_report_exprs, model_comparison as _compare, wmae_expr
 from panelcast.operators.metrics import fold_summary as _fold_summary
+from panelcast.operators.quantiles import exact_median_by
 from panelcast.plans import common
 from panelcast.plans.backtest import seasonal_naive_backtest as _snb, seasonal_naive_fold_forecasts
-from panelcast.session import cut_lineage
 from panelcast.spec import DEFAULT_SPEC as S
 
 log = logging.getLogger("panelcast")
@@ -56,7 +56,7 @@ def fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def parameter_sweep(spark: SparkSession, data_dir: str, settings=(4, 8, 13), n_folds: int = 3) -> DataFrame:
     """Seasonal-naive backtest summary per validation length; a setting whose folds
     cannot be formed is reported and skipped while the others run."""
-    h = cut_lineage(common.history(spark, data_dir))
+    h = common.history(spark, data_dir)
     parts = []
     for v in settings:
         try:
@@ -108,7 +108,7 @@ def series_median_fold_results(history: DataFrame, n_folds: int = 3, v: int = 8)
     folds = expanding_folds(distinct_dates(history), n_folds, v)
     train = fold_rows(history, folds, "train")
     valid = fold_rows(history, folds, "valid")
-    med = train.groupBy("fold", *S.keys).agg(F.median(S.target).alias("forecast"))
+    med = exact_median_by(train, ["fold", *S.keys], S.target, "forecast")
     fc = valid.select("fold", *S.series_time, S.holiday, F.col(S.target).alias("actual")) \
         .join(med, ["fold", *S.keys], "left")
     return fc.groupBy("fold").agg(*metric_report_exprs("actual", "forecast", S.holiday, S.holiday_weight))
@@ -116,7 +116,7 @@ def series_median_fold_results(history: DataFrame, n_folds: int = 3, v: int = 8)
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the seasonal-naive and series-median backtests by mean fold WMAE."""
-    h = cut_lineage(common.history(spark, data_dir))
+    h = common.history(spark, data_dir)
     naive = _snb(h, 3, 8).select(F.lit("seasonal_naive").alias("model"), "fold", "wmae")
     med = series_median_fold_results(h).select(F.lit("series_median").alias("model"), "fold", "wmae")
     return _compare(naive.unionByName(med)).select("model", "folds", "cv_wmae_mean", "rank", "is_best")
