@@ -12,6 +12,7 @@ import tempfile
 import time
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -64,9 +65,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the reliable checkpoint folder and drop its lineage.
 
     Reliable checkpoints survive the loss of an executor, unlike local ones.
+    The frame is persisted while it is written, so the plan runs once for the
+    eager count and the checkpoint write together, not twice.
     """
     work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def local_path(path: str) -> str | None:
