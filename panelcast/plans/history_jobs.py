@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.history import history_columns, merge_deliveries, resolve_history
 from panelcast.session import new_output_dir
-from panelcast.sources.tables import load_tables, read_table, table_census, write_table
+from panelcast.sources.tables import load_tables, read_csv_table, read_table, table_census, write_table
 from panelcast.sources.validation import raw_input_report
 from panelcast.spec import DEFAULT_SPEC
 
@@ -50,3 +50,16 @@ def raw_input_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_output_dir(spark, "raw_input_validation")
     write_table(report.coalesce(1), out)
     return spark.read.parquet(out)
+
+
+def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the raw tables as headed CSV and read them back with their declared schemas.
+
+    Returns the census of the tables as read back, which must equal the
+    census of the Parquet originals.
+    """
+    frames = load_tables(spark, data_dir)
+    out = new_output_dir(spark, "csv_tables")
+    for name, df in frames.items():
+        write_table(df, f"{out}/{name}", fmt="csv")
+    return table_census(spark, {name: read_csv_table(spark, f"{out}/{name}", name) for name in frames})

@@ -94,8 +94,7 @@ def load_tables(spark: SparkSession, data_dir: str,
 def table_census(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
     """One row per table: name, row count as read, column count and names.
 
-    Each count is its own aggregate over the scan; only the per-table count
-    (one number) reaches the driver.
+    Each count is its own aggregate over the table's scan.
     """
     parts = []
     for name, df in frames.items():
@@ -115,10 +114,15 @@ def table_census(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Write ``df`` to a new folder; refuses to replace an existing one."""
+    """Write ``df`` to a new folder; refuses to replace an existing one.
+
+    CSV gets a header, ``NA`` for missing values and ``NaN`` for NaN, the
+    conventions ``read_csv_table`` reads back; surrounding spaces are kept.
+    """
     writer = df.write.mode("errorifexists")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        (writer.option("header", True).option("nullValue", "NA").option("nanValue", "NaN")
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     else:
         writer.format(fmt).save(path)
     return path

@@ -148,3 +148,18 @@ def test_submission_id_round_trip(spark):
     assert rows["1207_92_2022-01-07"] == (1207, 92, D(2022, 1, 7))
     assert rows["x_1_2022-01-07"][0] is None and rows["x_1_2022-01-07"][1] == 1
     assert rows["5_7_notadate"][2] is None
+
+
+def test_csv_round_trip_keeps_every_value(spark, data_root, tmp_path):
+    import os
+
+    from panelcast.plans.history_jobs import csv_round_trip, load_table_set
+    from panelcast.sources.tables import read_csv_table, read_table, write_table
+    odd = os.path.join(data_root, "odd")
+    assert sorted(csv_round_trip(spark, odd).collect()) == sorted(load_table_set(spark, odd).collect())
+    for name in ("weekly_sales", "stores", "store_features"):
+        original = read_table(spark, odd, name)
+        path = str(tmp_path / name)
+        write_table(original, path, fmt="csv")
+        back = read_csv_table(spark, path, name)
+        assert original.exceptAll(back).count() == 0 and back.exceptAll(original).count() == 0
