@@ -15,7 +15,7 @@ def sales_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into the resolved history (checkpointed state, upsert per batch)."""
     out = new_output_dir(spark, "sales_stream")
     run_sales_stream(spark, data_dir, f"{out}/checkpoint", f"{out}/history", pattern=FEED_FILES)
-    return resolved_history(ChangeLog(spark, f"{out}/history"))
+    return resolved_history(ChangeLog(spark, f"{out}/history", partition_by="Date"))
 
 
 def weekly_mean_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:

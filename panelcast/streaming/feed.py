@@ -40,14 +40,22 @@ def latest_state(stream: DataFrame, spec: PanelSpec = S) -> DataFrame:
 class ChangeLog:
     """Append-only table of per-batch changes with a commit record per finished attempt."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, partition_by: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.partition_by = partition_by
 
     def append(self, batch_id: int, changes: DataFrame) -> str:
-        """Write one batch's changes, then its commit record; returns the data folder."""
+        """Write one batch's changes, then its commit record; returns the data folder.
+
+        With ``partition_by`` (the week), each batch's files are split by that
+        column, so readers that ask for a few weeks skip all other files.
+        """
         attempt = f"{self.root}/changes/batch={batch_id}/attempt={uuid.uuid4().hex}"
-        changes.write.mode("errorifexists").parquet(attempt)
+        writer = changes.write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(self.partition_by)
+        writer.parquet(attempt)
         self.spark.createDataFrame([(int(batch_id), attempt)], "batch_id bigint, path string") \
             .coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/{uuid.uuid4().hex}")
         return attempt
@@ -66,8 +74,14 @@ class ChangeLog:
                 chosen[r["batch_id"]] = r["path"]
         return sorted(chosen.items())
 
-    def changes(self) -> DataFrame | None:
-        parts = [self.spark.read.parquet(p).withColumn("_batch", F.lit(b)) for b, p in self.committed()]
+    def changes(self, only: list | None = None) -> DataFrame | None:
+        """All committed changes; ``only`` keeps the listed values of the partition column."""
+        parts = []
+        for b, p in self.committed():
+            part = self.spark.read.parquet(p)
+            if only is not None and self.partition_by:
+                part = part.filter(F.col(self.partition_by).isin(list(only)))
+            parts.append(part.withColumn("_batch", F.lit(b)))
         if not parts:
             return None
         out = parts[0]
@@ -75,17 +89,18 @@ class ChangeLog:
             out = out.unionByName(p)
         return out
 
-    def current(self, keys: list[str]) -> DataFrame | None:
+    def current(self, keys: list[str], only: list | None = None) -> DataFrame | None:
         """The latest change of every key (by batch)."""
-        ch = self.changes()
+        ch = self.changes(only)
         if ch is None:
             return None
         w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
         return ch.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r", "_batch")
 
 
-def resolved_history(log: ChangeLog, spec: PanelSpec = S) -> DataFrame | None:
-    cur = log.current(list(spec.series_time))
+def resolved_history(log: ChangeLog, spec: PanelSpec = S, dates: list | None = None) -> DataFrame | None:
+    """The current history; ``dates`` limits it to those weeks (reading only their files)."""
+    cur = log.current(list(spec.series_time), dates)
     if cur is None:
         return None
     return cur.filter(F.col(spec.target).isNotNull()).select(*spec.series_time, spec.target, spec.holiday)
@@ -109,14 +124,18 @@ def run_sales_stream(spark: SparkSession, source: str, checkpoint: str, table: s
         stream = reader.option("basePath", source).parquet(f"{source.rstrip('/')}/{pattern}")
     else:
         stream = reader.parquet(source)
-    history_log = ChangeLog(spark, table)
+    history_log = ChangeLog(spark, table, partition_by=spec.time)
     means_log = ChangeLog(spark, weekly_means) if weekly_means else None
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         written = history_log.append(batch_id, batch)
         if means_log is not None:
-            dates = spark.read.parquet(written).select(spec.time).distinct()
-            hist = resolved_history(history_log, spec)
+            # The weeks a batch touches are a short list (one per week of the
+            # calendar at most), so they are collected and used to read only
+            # those weeks' files of the history.
+            weeks = [r[0] for r in spark.read.parquet(written).select(spec.time).distinct().collect()]
+            dates = spark.createDataFrame([(w,) for w in weeks], f"{spec.time} date")
+            hist = resolved_history(history_log, spec, weeks)
             means = dates.join(hist, spec.time, "left").groupBy(spec.time).agg(
                 F.count(spec.target).cast("bigint").alias("series"),
                 F.avg(spec.target).alias("mean_sales"))

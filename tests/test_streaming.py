@@ -58,7 +58,7 @@ def test_stream_equals_batch_after_restart(spark, feed_parts):
     _stage(paths, 4, watched)
     run_sales_stream(spark, watched, ck, table, weekly_means=means, max_files_per_trigger=1)
 
-    log = ChangeLog(spark, table)
+    log = ChangeLog(spark, table, partition_by="Date")
     assert len(log.committed()) >= 4
     expected, _ = resolve_history(raw)
     assert _rows(resolved_history(log)) == _rows(history_columns(expected))
@@ -79,4 +79,5 @@ def test_single_batch_equals_batch(spark, feed_parts):
     _stage(paths, 4, watched)
     run_sales_stream(spark, watched, f"{work}/ck", f"{work}/history")
     expected, _ = resolve_history(raw)
-    assert _rows(resolved_history(ChangeLog(spark, f"{work}/history"))) == _rows(history_columns(expected))
+    assert _rows(resolved_history(ChangeLog(spark, f"{work}/history", partition_by="Date"))) == \
+        _rows(history_columns(expected))
