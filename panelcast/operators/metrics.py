@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.spec import DEFAULT_SPEC, PanelSpec
 
 
 def holiday_flag(c: Column | str) -> Column:

@@ -80,14 +80,6 @@ def _exact_hierarchical_stats(history: DataFrame, spec: PanelSpec, by: tuple[str
         "rows", "mean", "median")
 
 
-def level_table(stats: DataFrame, level: str, value: str, alias: str,
-                spec: PanelSpec = DEFAULT_SPEC, by: tuple[str, ...] = ()) -> DataFrame:
-    """The rows of one level, keyed by that level's columns, with one value renamed."""
-    keys = {"store_dept": [spec.store, spec.dept], "store": [spec.store],
-            "dept": [spec.dept], "global": []}[level]
-    return stats.filter(F.col("level") == level).select(*by, *keys, F.col(value).alias(alias))
-
-
 def attach_levels(df: DataFrame, stats: DataFrame, columns: dict[str, tuple[str, str]],
                   spec: PanelSpec = DEFAULT_SPEC, by: tuple[str, ...] = ()) -> DataFrame:
     """Left-join statistics of each level onto ``df``.

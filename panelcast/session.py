@@ -7,7 +7,6 @@ written by an earlier run is ever overwritten or removed.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
@@ -75,11 +74,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     finally:
         df.unpersist()
 
-
-def local_path(path: str) -> str | None:
-    """The local file-system form of ``path``, or None for remote URIs."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
