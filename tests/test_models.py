@@ -214,3 +214,26 @@ def test_seasonal_naive_save_load_is_exact(spark):
     a = sorted(tuple(r) for r in m.predict(req).collect())
     b = sorted(tuple(r) for r in SeasonalNaiveForecaster.load(spark, path).predict(req).collect())
     assert a == b
+
+
+def test_function_window_model_serves_a_numpy_model(spark, sf_small):
+    from panelcast.models.window_linear import FunctionWindowModel
+    from panelcast.plans import common
+    from panelcast.plans.window_jobs import serve_window_model
+
+    def make_predict():
+        return lambda x: np.repeat(x[:, -1:], 39, axis=1)
+
+    h = common.history(spark, sf_small)
+    req = common.requests(spark, sf_small)
+    out = serve_window_model(h, req, FunctionWindowModel(make_predict)).collect()
+    series = {}
+    for r in h.collect():
+        series.setdefault((r.Store, r.Dept), []).append((r.Date, r.Weekly_Sales))
+    assert len(out) == req.count()
+    served = [r for r in out if r.Weekly_Sales is not None]
+    assert served
+    for r in served:
+        rows = sorted(series[(r.Store, r.Dept)])
+        assert len(rows) >= 52
+        assert r.Weekly_Sales == pytest.approx(float(np.float32(rows[-1][1])))
