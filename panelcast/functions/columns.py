@@ -48,3 +48,8 @@ def store_type_ordinal(type_col: Column | str) -> Column:
     """A, B, C to 0, 1, 2 exactly (case and spaces matter); anything else, null included, -1."""
     mapping = F.create_map(*[x for k, v in STORE_TYPE_ORDINAL.items() for x in (F.lit(k), F.lit(v))])
     return F.coalesce(F.try_element_at(mapping, _c(type_col)), F.lit(-1)).cast("int")
+
+
+def parse_date(text: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
+    """A date parsed from text; malformed input fails the query (ANSI mode) instead of becoming null."""
+    return F.to_date(_c(text), fmt)

@@ -163,3 +163,14 @@ def test_csv_round_trip_keeps_every_value(spark, data_root, tmp_path):
         write_table(original, path, fmt="csv")
         back = read_csv_table(spark, path, name)
         assert original.exceptAll(back).count() == 0 and back.exceptAll(original).count() == 0
+
+
+def test_parse_date_rejects_bad_text(spark):
+    from pyspark.errors import PySparkException
+
+    from panelcast.functions.columns import parse_date
+    ok = spark.createDataFrame([("2012-02-10",)], "d string").select(parse_date("d").alias("d")).first().d
+    assert ok == D(2012, 2, 10)
+    bad = spark.createDataFrame([("2012-02-31x",)], "d string").select(parse_date("d"))
+    with pytest.raises(PySparkException):
+        bad.collect()
