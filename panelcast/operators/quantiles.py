@@ -28,31 +28,39 @@ DEFAULT_ACCURACY = 100_000
 
 
 def exact_median_by(df: DataFrame, keys: list[str], value: str, alias: str = "median",
-                    accuracy: int = DEFAULT_ACCURACY, check: bool = False) -> DataFrame:
+                    accuracy: int = DEFAULT_ACCURACY, check: bool = False,
+                    extra: dict[str, Column] | None = None) -> DataFrame:
     """keys, ``alias``: the exact median of ``value`` per group, nulls skipped.
 
     Key columns must not be null (they are joined on). Groups whose values
-    are all null give no row. With ``check`` the
-    function verifies that every bracket held (one small extra aggregate).
+    are all null give no row. ``extra`` names further aggregates over the
+    non-null values (written against column ``_v``) computed in the first pass,
+    such as a count or a mean. With ``check`` the function verifies that every
+    bracket held (one small extra aggregate).
     """
     v = F.col(value).cast("double")
     data = df.select(*keys, v.alias("_v")).filter(F.col("_v").isNotNull())
     width = 2.0 / accuracy
+    probes = F.array(F.lit(max(0.0, 0.5 - width)), F.lit(min(1.0, 0.5 + width)))
     bounds = data.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", F.lit(max(0.0, 0.5 - width)), accuracy).alias("_lo"),
-        F.percentile_approx("_v", F.lit(min(1.0, 0.5 + width)), accuracy).alias("_hi"))
-    tagged = data.join(bounds, keys, "inner")
-    below = tagged.groupBy(*keys).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-    band = (tagged.filter(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-            .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-            .groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_v", "_c"))).alias("_band")))
-    per = bounds.join(below, keys, "left").join(band, keys, "left")
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", probes, accuracy).alias("_q"),
+        *[c.alias(name) for name, c in (extra or {}).items()])
+    brackets = bounds.select(*keys, F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
+    # Values below the bracket are counted under a null band value; values in
+    # the bracket are counted per distinct value, so ties collapse map-side.
+    banded = (data.join(brackets, keys, "inner").filter(F.col("_v") <= F.col("_hi"))
+              .select(*keys, F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_b"))
+              .groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c")))
+    per = banded.groupBy(*keys).agg(
+        F.sum(F.when(F.col("_b").isNull(), F.col("_c"))).alias("_below"),
+        F.sort_array(F.collect_list(F.when(F.col("_b").isNotNull(),
+                                           F.struct(F.col("_b").alias("_v"), "_c")))).alias("_band"))
+    joined = bounds.join(per, keys, "left")
     r1 = F.floor((F.col("_n") + 1) / 2)
     r2 = F.ceil((F.col("_n") + 1) / 2)
-    out = per.select(*keys, ((_order_stat(r1) + _order_stat(r2)) / 2).alias(alias))
+    out = joined.select(*keys, *(extra or {}), ((_order_stat(r1) + _order_stat(r2)) / 2).alias(alias))
     if check:
-        missing = out.join(bounds, keys).filter(F.col(alias).isNull()).count()
+        missing = out.filter(F.col(alias).isNull()).count()
         if missing:
             raise RuntimeError(f"{missing} groups fell outside their median bracket")
     return out

@@ -69,9 +69,8 @@ def _exact_hierarchical_stats(history: DataFrame, spec: PanelSpec, by: tuple[str
     rows = history.select(*by, F.col(spec.target).alias("_y"), F.explode(levels).alias("_l")) \
         .select(*by, "_y", "_l.level", "_l._s", "_l._d")
     keys = [*by, "level", "_s", "_d"]
-    agg = rows.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("rows"), F.avg("_y").alias("mean"))
-    med = exact_median_by(rows, keys, "_y", "median")
-    out = agg.join(med, keys, "left")
+    out = exact_median_by(rows, keys, "_y", "median",
+                          extra={"rows": F.count(F.lit(1)).cast("bigint"), "mean": F.avg("_v")})
     lvl = F.col("level")
     return out.select(
         "level", *by,
