@@ -103,17 +103,30 @@ def _nelder_mead(f, x0, max_iter=80, step=0.1, tol=1e-10):
     return pts[i]
 
 
-def _sarima_residuals(z: np.ndarray, params: np.ndarray, s: int) -> np.ndarray:
-    phi, theta, big_phi, big_theta = params
-    n = len(z)
-    e = np.zeros(n)
+def _sarima_residuals(z, params, s: int) -> np.ndarray:
+    """One-step residuals of the seasonal ARMA on the differenced series (pre-sample terms 0).
+
+    The recursion is sequential; it runs on plain Python floats, which is
+    several times faster than indexing numpy scalars one at a time.
+    """
+    phi, theta, big_phi, big_theta = (float(p) for p in params)
+    pp, tt = phi * big_phi, theta * big_theta
+    zl = z.tolist() if isinstance(z, np.ndarray) else list(z)
+    n = len(zl)
+    e = [0.0] * n
     for t in range(n):
-        ar = phi * (z[t - 1] if t >= 1 else 0.0) + big_phi * (z[t - s] if t >= s else 0.0) \
-            - phi * big_phi * (z[t - s - 1] if t >= s + 1 else 0.0)
-        ma = theta * (e[t - 1] if t >= 1 else 0.0) + big_theta * (e[t - s] if t >= s else 0.0) \
-            + theta * big_theta * (e[t - s - 1] if t >= s + 1 else 0.0)
-        e[t] = z[t] - ar - ma
-    return e
+        ar = ma = 0.0
+        if t >= 1:
+            ar = phi * zl[t - 1]
+            ma = theta * e[t - 1]
+        if t >= s:
+            ar += big_phi * zl[t - s]
+            ma += big_theta * e[t - s]
+            if t >= s + 1:
+                ar -= pp * zl[t - s - 1]
+                ma += tt * e[t - s - 1]
+        e[t] = zl[t] - ar - ma
+    return np.asarray(e)
 
 
 def sarima_fit_forecast(values: np.ndarray, steps: int, season: int = 52, max_iter: int = 80) -> np.ndarray:
