@@ -45,39 +45,48 @@ class ChangeLog:
         self.root = root.rstrip("/")
         self.partition_by = partition_by
 
-    def append(self, batch_id: int, changes: DataFrame) -> str:
+    def append(self, batch_id: int, changes: DataFrame, kind: str = "batch") -> str:
         """Write one batch's changes, then its commit record; returns the data folder.
 
         With ``partition_by`` (the week), each batch's files are split by that
         column, so readers that ask for a few weeks skip all other files.
         """
-        attempt = f"{self.root}/changes/batch={batch_id}/attempt={uuid.uuid4().hex}"
+        attempt = f"{self.root}/changes/batch={batch_id}/{kind}={uuid.uuid4().hex}"
         writer = changes.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
         writer.parquet(attempt)
-        self.spark.createDataFrame([(int(batch_id), attempt)], "batch_id bigint, path string") \
+        self.spark.createDataFrame([(int(batch_id), attempt, kind)], "batch_id bigint, path string, kind string") \
             .coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/{uuid.uuid4().hex}")
         return attempt
 
-    def committed(self) -> list[tuple[int, str]]:
-        """One committed attempt per batch (attempts of one batch hold the same rows)."""
+    def committed(self) -> list[tuple[int, str, str]]:
+        """Committed (batch, folder, kind) from the latest snapshot on, one attempt per batch."""
         try:
-            rows = self.spark.read.schema("batch_id bigint, path string").json(f"{self.root}/commits/*").collect()
+            rows = self.spark.read.schema("batch_id bigint, path string, kind string") \
+                .json(f"{self.root}/commits/*").collect()
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc).lower():
                 return []
             raise
-        chosen: dict[int, str] = {}
+        snapshots = [(r["batch_id"], r["path"]) for r in rows if r["kind"] == "snapshot"]
+        start = max(snapshots)[0] if snapshots else None
+        chosen: dict[int, tuple[str, str]] = {}
+        if start is not None:
+            chosen[start] = (min(p for b, p in snapshots if b == start), "snapshot")
         for r in rows:
-            if r["batch_id"] not in chosen or r["path"] < chosen[r["batch_id"]]:
-                chosen[r["batch_id"]] = r["path"]
-        return sorted(chosen.items())
+            b, kind = r["batch_id"], r["kind"] or "batch"
+            if kind == "snapshot" or (start is not None and b <= start):
+                continue
+            if b not in chosen or r["path"] < chosen[b][0]:
+                chosen[b] = (r["path"], kind)
+        return sorted((b, p, k) for b, (p, k) in chosen.items())
 
     def changes(self, only: list | None = None) -> DataFrame | None:
-        """All committed changes; ``only`` keeps the listed values of the partition column."""
+        """Committed changes since the latest snapshot (the snapshot included); ``only``
+        keeps the listed values of the partition column."""
         parts = []
-        for b, p in self.committed():
+        for b, p, _ in self.committed():
             part = self.spark.read.parquet(p)
             if only is not None and self.partition_by:
                 part = part.filter(F.col(self.partition_by).isin(list(only)))
@@ -97,6 +106,18 @@ class ChangeLog:
         w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
         return ch.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r", "_batch")
 
+    def compact(self, keys: list[str]) -> str | None:
+        """Write the current state as a snapshot, so readers skip every earlier batch.
+
+        The snapshot is a new folder with its own commit record; earlier
+        batches stay where they are (nothing is deleted).
+        """
+        done = self.committed()
+        cur = self.current(keys)
+        if cur is None:
+            return None
+        return self.append(done[-1][0], cur, kind="snapshot")
+
 
 def resolved_history(log: ChangeLog, spec: PanelSpec = S, dates: list | None = None) -> DataFrame | None:
     """The current history; ``dates`` limits it to those weeks (reading only their files)."""
@@ -108,11 +129,12 @@ def resolved_history(log: ChangeLog, spec: PanelSpec = S, dates: list | None = N
 
 def run_sales_stream(spark: SparkSession, source: str, checkpoint: str, table: str,
                      weekly_means: str | None = None, max_files_per_trigger: int | None = None,
-                     pattern: str | None = None, spec: PanelSpec = S) -> None:
+                     pattern: str | None = None, compact_every: int = 50, spec: PanelSpec = S) -> None:
     """Process everything available in ``source`` (a folder of feed files) and stop.
 
     ``pattern`` restricts the folder to matching file names (a glob such as
-    ``weekly_sales.parquet*``). ``table`` receives the history change log;
+    ``weekly_sales.parquet*``). Every ``compact_every`` batches the change logs
+    are compacted into snapshots. ``table`` receives the history change log;
     with ``weekly_means`` set, each batch also appends the recomputed means
     of the dates it touched. Re-running with the same checkpoint continues
     where the last run stopped.
@@ -140,6 +162,10 @@ def run_sales_stream(spark: SparkSession, source: str, checkpoint: str, table: s
                 F.count(spec.target).cast("bigint").alias("series"),
                 F.avg(spec.target).alias("mean_sales"))
             means_log.append(batch_id, means)
+        if compact_every and batch_id and batch_id % compact_every == 0:
+            history_log.compact(list(spec.series_time))
+            if means_log is not None:
+                means_log.compact([spec.time])
 
     query = (latest_state(stream, spec).writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint).foreachBatch(upsert)

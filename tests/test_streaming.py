@@ -81,3 +81,19 @@ def test_single_batch_equals_batch(spark, feed_parts):
     expected, _ = resolve_history(raw)
     assert _rows(resolved_history(ChangeLog(spark, f"{work}/history", partition_by="Date"))) == \
         _rows(history_columns(expected))
+
+
+def test_compaction_keeps_the_result(spark, feed_parts):
+    raw, paths = feed_parts
+    watched = tempfile.mkdtemp(prefix="panelcast-watched-")
+    work = tempfile.mkdtemp(prefix="panelcast-stream-")
+    _stage(paths, 4, watched)
+    run_sales_stream(spark, watched, f"{work}/ck", f"{work}/history", weekly_means=f"{work}/means",
+                     max_files_per_trigger=1, compact_every=2)
+    log = ChangeLog(spark, f"{work}/history", partition_by="Date")
+    kinds = [k for _, _, k in log.committed()]
+    assert kinds[0] == "snapshot" and len(kinds) == 2
+    expected, _ = resolve_history(raw)
+    assert _rows(resolved_history(log)) == _rows(history_columns(expected))
+    means = {r.Date: (r.series, r.mean_sales) for r in weekly_means(ChangeLog(spark, f"{work}/means")).collect()}
+    assert sum(n for n, _ in means.values()) == history_columns(expected).count()
