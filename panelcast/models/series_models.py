@@ -16,7 +16,7 @@ Two models are offered:
   piecewise-linear trend times (1 + yearly Fourier seasonality + holiday
   effects), fitted by alternating ridge regressions.
 
-Neither reproduces a reference library digit for digit; both are scored the
+Neither reproduces the statsmodels or Prophet libraries digit for digit; both are scored the
 same way (holdout forecast clipped at 0, WMAE with holiday weight 5).
 """
 
