@@ -27,6 +27,7 @@ from panelcast.sources.tables import SCHEMAS
 from panelcast.spec import DEFAULT_SPEC, PanelSpec
 
 S = DEFAULT_SPEC
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def latest_state(stream: DataFrame, spec: PanelSpec = S) -> DataFrame:
@@ -139,6 +140,11 @@ def run_sales_stream(spark: SparkSession, source: str, checkpoint: str, table: s
     of the dates it touched. Re-running with the same checkpoint continues
     where the last run stopped.
     """
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    if not spark.conf.get(provider, None):
+        # One state row per key of the whole history: keep it in RocksDB on
+        # local disk, checkpointed incrementally, not in executor memory.
+        spark.conf.set(provider, ROCKSDB_PROVIDER)
     reader = spark.readStream.schema(SCHEMAS["weekly_sales"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
