@@ -120,3 +120,11 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     naive = _snb(h, 3, 8).select(F.lit("seasonal_naive").alias("model"), "fold", "wmae")
     med = series_median_fold_results(h).select(F.lit("series_median").alias("model"), "fold", "wmae")
     return _compare(naive.unionByName(med)).select("model", "folds", "cv_wmae_mean", "rank", "is_best")
+
+
+def department_backtest_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal-naive fold errors per department: where the baseline fails (returns, holiday peaks)."""
+    p = naive_fold_predictions(spark, data_dir)
+    return p.groupBy("fold", S.dept).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        *metric_report_exprs("y", "p", S.holiday, S.holiday_weight))
