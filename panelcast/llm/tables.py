@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.session import new_output_dir
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -15,3 +17,15 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def remainder_of_id(doc_id: Column, parts: int) -> Column:
     """A stable part number of a document: the CRC-32 of its id as text, modulo ``parts``."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % parts
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written below the session's shared work folder and read back."""
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
+    """Hint a broadcast of a narrow written table that has few rows; larger ones are left to Spark."""
+    return F.broadcast(df) if df.count() <= most_rows else df
