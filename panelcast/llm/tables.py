@@ -26,6 +26,18 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
+def broadcast_if_small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
     """Hint a broadcast of a narrow written table that has few rows; larger ones are left to Spark."""
     return F.broadcast(df) if df.count() <= most_rows else df
+
+
+def copies_of_earlier(docs: DataFrame) -> DataFrame:
+    """``copy_id`` of every document whose text equals that of one with a smaller id, written.
+
+    A text that a large share of the rows repeats is no burden: digests are grouped
+    before they move, and the join back can be split.
+    """
+    texts = docs.select(F.col("doc_id").cast("long").alias("copy_id"),
+                        F.unhex(F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)).alias("digest"))
+    first = texts.groupBy("digest").agg(F.min("copy_id").alias("first_id"), F.max("copy_id").alias("last_id")).filter("first_id < last_id")
+    return written(texts.join(first, "digest").filter("copy_id > first_id").select("copy_id").distinct(), "copied-documents")

@@ -111,3 +111,27 @@ def gram_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     left = np.repeat(words.first[1:], words.counts)[:n] - np.arange(n)
     at = np.flatnonzero(left >= size)
     return mix(total[at]), at
+
+
+def window_seeds(words: Words, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Winnowing: for each run of ``window`` words its first word, and where its seed starts; the hashes of all grams.
+
+    The seed is the run of ``gram`` words with the smallest hash in the window, the first
+    of equals, so equal windows have equal seeds at the same place.
+    """
+    n = len(words.hash)
+    left = np.repeat(words.first[1:], words.counts) - np.arange(n)
+    start = np.flatnonzero(left >= window)
+    if not len(start):
+        return start, start, np.zeros(0, np.uint64)
+    grams = words.hash[:n - gram + 1].copy()
+    for i in range(1, gram):
+        grams *= np.uint64(_BASE)
+        grams += words.hash[i:i + len(grams)]
+    grams = mix(grams)
+    seed, least = start.copy(), grams[start]
+    for i in range(1, window - gram + 1):
+        other = grams[start + i]
+        less = other < least
+        seed[less], least[less] = start[less] + i, other[less]
+    return start, seed, grams
