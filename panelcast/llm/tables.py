@@ -32,7 +32,7 @@ def broadcast_if_small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
 
 
 def copies_of_earlier(docs: DataFrame) -> DataFrame:
-    """``copy_id`` of every document whose text equals that of one with a smaller id, written.
+    """``copy_id`` of every document whose text equals that of one with a smaller id, and that ``first_id``; written.
 
     A text that a large share of the rows repeats is no burden: digests are grouped
     before they move, and the join back can be split.
@@ -40,4 +40,4 @@ def copies_of_earlier(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("copy_id"),
                         F.unhex(F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)).alias("digest"))
     first = texts.groupBy("digest").agg(F.min("copy_id").alias("first_id"), F.max("copy_id").alias("last_id")).filter("first_id < last_id")
-    return written(texts.join(first, "digest").filter("copy_id > first_id").select("copy_id").distinct(), "copied-documents")
+    return written(texts.join(first, "digest").filter("copy_id > first_id").select("copy_id", "first_id").groupBy("copy_id").agg(F.min("first_id").alias("first_id")), "copied-documents")
