@@ -41,3 +41,11 @@ def copies_of_earlier(docs: DataFrame) -> DataFrame:
                         F.unhex(F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)).alias("digest"))
     first = texts.groupBy("digest").agg(F.min("copy_id").alias("first_id"), F.max("copy_id").alias("last_id")).filter("first_id < last_id")
     return written(texts.join(first, "digest").filter("copy_id > first_id").select("copy_id", "first_id").groupBy("copy_id").agg(F.min("first_id").alias("first_id")), "copied-documents")
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name

@@ -88,8 +88,19 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
 def split_words(texts: pa.Array, between: np.ndarray = SPACES, lower: bool = False) -> Words:
     """Split a slice from :func:`chunks` at the bytes marked in ``between``."""
     data, at = text_bytes(texts)
-    if lower:
-        data = LOWER[data]
+    return _split(LOWER[data] if lower else data, at, between)
+
+
+def split_lines(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The lower-case words of every line, line by line, and the number of each text's first line (and the end)."""
+    data, at = text_bytes(texts)
+    breaks = np.flatnonzero(data == 10)
+    starts = np.sort(np.concatenate([at[:-1], breaks + 1]))
+    first = np.arange(len(at)) + np.searchsorted(breaks, at)
+    return _split(LOWER[data], np.append(starts, at[-1]), SPACES), first
+
+
+def _split(data: np.ndarray, at: np.ndarray, between: np.ndarray) -> Words:
     inside = ~between[data]
     before, after = np.zeros(len(data), bool), np.zeros(len(data), bool)
     before[1:], after[:-1] = inside[:-1], inside[1:]

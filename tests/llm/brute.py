@@ -45,3 +45,34 @@ def repeated_passages(docs, window=13):
         kept = " ".join(x for i, x in enumerate(w) if i not in gone)
         out[d] = len(w), len(gone), hashlib.sha256(kept.encode()).hexdigest()
     return out
+
+
+def _one_edit(a, b):
+    if abs(len(a) - len(b)) > 1 or a == b:
+        return False
+    front = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    rest_a, rest_b = a[front:], b[front:]
+    return rest_a[1:] == rest_b[1:] or rest_a[1:] == rest_b or rest_a == rest_b[1:]
+
+
+def without_repeated_lines(docs, least_words=6):
+    """docs: id -> text. Returns id -> text without the lines that an earlier line equals or nearly equals."""
+    first = {}
+    for d in sorted(docs):
+        for i, line in enumerate((docs[d] or "").split("\n")):
+            first.setdefault(tuple(line.translate(LOWER).split()), (d, i))
+    by_size, near = {}, set()
+    for line in first:
+        by_size.setdefault(len(line), []).append(line)
+    for line in first:
+        if len(line) >= least_words:
+            others = (x for n in (-1, 0, 1) for x in by_size.get(len(line) + n, ()) if len(x) >= least_words)
+            if any(first[x] < first[line] and _one_edit(x, line) for x in others):
+                near.add(line)
+    out = {}
+    for d, text in docs.items():
+        lines = (text or "").split("\n")
+        keys = [tuple(x.translate(LOWER).split()) for x in lines]
+        kept = [x for i, (x, k) in enumerate(zip(lines, keys)) if not k or (first[k] == (d, i) and k not in near)]
+        out[d] = None if text is None else "\n".join(kept)
+    return out
