@@ -7,17 +7,46 @@ work folder and reads it back for the next one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from panelcast.llm.decontamination import contamination
+from panelcast.llm.line_dedup import remove_repeated_lines
 from panelcast.llm.mixing import mix_sources
+from panelcast.llm.near_dedup import near_duplicates
 from panelcast.llm.quality import CUT, add_quality, fit_quality
-from panelcast.llm.tables import corpus_table
+from panelcast.llm.tables import broadcast_if_small, corpus_table, free_name, written
 from panelcast.session import new_output_dir
 
 
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose id stands in the one column of ``ids``."""
+    name = free_name(docs, "dropped_id")
+    ids = broadcast_if_small(written(ids.toDF(name), "dropped-documents"))
+    return docs.join(ids, F.col("doc_id") == F.col(name), "left_anti")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier, fitted on all labels, rejects."""
     model = fit_quality(corpus_table(spark, sf_dir, "documents"), corpus_table(spark, sf_dir, "labels"))
-    return add_quality(docs, model, "quality_score").filter(f"quality_score >= {CUT}").drop("quality_score")
+    score = free_name(docs, "quality_score")
+    return add_quality(docs, model, score).filter(F.col(score) >= CUT).drop(score)
+
+
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Take the lines out of each text that an earlier line equals or nearly equals. All documents stay."""
+    docs = remove_repeated_lines(docs)
+    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each class of near duplicates."""
+    return _without(docs, near_duplicates(docs).filter("id > class_id").select("id"))
+
+
+def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the documents that consist of benchmark passages to a twentieth or more."""
+    found = contamination(docs, corpus_table(spark, sf_dir, "benchmark"))
+    return _without(docs, found.filter("contaminated").select("doc_id").distinct())
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,6 +56,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 STAGES = [
     ("quality", keep_good_documents),
+    ("lines", drop_repeated_lines),
+    ("near-duplicates", keep_one_of_near_duplicates),
+    ("benchmark", drop_benchmark_text),
     ("mixing", mix_to_weights),
 ]
 
