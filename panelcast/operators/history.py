@@ -33,16 +33,11 @@ def latest_versions(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC,
     NaN targets count as null. The result keeps ``loaded_at`` and may hold a
     null target (a withdrawn or missing value).
     """
-    chosen = F.max_by(
-        F.struct(
-            F.col(loaded_at).alias(loaded_at),
-            nan_to_null(spec.target).alias(spec.target),
-            F.col(spec.holiday).alias(spec.holiday),
-        ),
-        F.col(loaded_at),
-    )
-    return (raw.groupBy(*spec.series_time).agg(chosen.alias("_v"))
-            .select(*spec.series_time, "_v.*"))
+    latest = lambda c: F.max_by(c, F.col(loaded_at))
+    return raw.groupBy(*spec.series_time).agg(
+        F.max(loaded_at).alias(loaded_at),
+        latest(nan_to_null(spec.target)).alias(spec.target),
+        latest(F.col(spec.holiday)).alias(spec.holiday))
 
 
 def resolve_history(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC,

@@ -32,6 +32,11 @@ def exact_median_by(df: DataFrame, keys: list[str], value: str, alias: str = "me
                     extra: dict[str, Column] | None = None) -> DataFrame:
     """keys, ``alias``: the exact median of ``value`` per group, nulls skipped.
 
+    Meant for few groups of any size, such as departments or the whole table: the
+    brackets, one row a group, are broadcast, so rows are filtered and counted where
+    they are read, and no group's rows meet in one task. Groups of bounded size, such
+    as series, are better served by Spark's ``median``.
+
     Key columns must not be null (they are joined on). Groups whose values
     are all null give no row. ``extra`` names further aggregates over the
     non-null values (written against column ``_v``) computed in the first pass,
@@ -48,7 +53,8 @@ def exact_median_by(df: DataFrame, keys: list[str], value: str, alias: str = "me
     brackets = bounds.select(*keys, F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
     # Values below the bracket are counted under a null band value; values in
     # the bracket are counted per distinct value, so ties collapse map-side.
-    banded = (data.join(brackets, keys, "inner").filter(F.col("_v") <= F.col("_hi"))
+    banded = ((data.join(F.broadcast(brackets), keys) if keys else data.crossJoin(F.broadcast(brackets)))
+              .filter(F.col("_v") <= F.col("_hi"))
               .select(*keys, F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_b"))
               .groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c")))
     per = banded.groupBy(*keys).agg(

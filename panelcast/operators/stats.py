@@ -56,14 +56,20 @@ def hierarchical_stats(history: DataFrame, spec: PanelSpec = DEFAULT_SPEC,
 
 
 def _exact_hierarchical_stats(history: DataFrame, spec: PanelSpec, by: tuple[str, ...]) -> DataFrame:
-    """Each row is listed once per level under non-null level keys (0 where a level
-    ignores a key), so counts, means and the two-pass exact medians share one
-    grouping; the unused keys become null again at the end."""
-    s, d = F.col(spec.store), F.col(spec.dept)
+    """Series and stores have bounded numbers of rows and take Spark's own median. For
+    departments and the whole table, each row is listed once per level under non-null
+    keys (0 where a level ignores a key) for the two-pass median; the unused keys
+    become null again at the end."""
+    y = F.col(spec.target)
+    small = (history.filter(y.isNotNull())
+             .groupingSets([[*by, spec.store, spec.dept], [*by, spec.store]], *by, spec.store, spec.dept)
+             .agg(F.count(F.lit(1)).cast("bigint").alias("rows"), F.avg(y).alias("mean"),
+                  F.median(y.cast("double")).alias("median"), F.grouping(spec.dept).alias("_gd"))
+             .select(F.when(F.col("_gd") == 1, "store").otherwise("store_dept").alias("level"),
+                     *by, spec.store, spec.dept, "rows", "mean", "median"))
+    d = F.col(spec.dept)
     zero_s, zero_d = F.lit(0).cast("bigint"), F.lit(0).cast("int")
     levels = F.array(
-        F.struct(F.lit("store_dept").alias("level"), s.alias("_s"), d.alias("_d")),
-        F.struct(F.lit("store").alias("level"), s.alias("_s"), zero_d.alias("_d")),
         F.struct(F.lit("dept").alias("level"), zero_s.alias("_s"), d.alias("_d")),
         F.struct(F.lit("global").alias("level"), zero_s.alias("_s"), zero_d.alias("_d")))
     rows = history.select(*by, F.col(spec.target).alias("_y"), F.explode(levels).alias("_l")) \
@@ -71,12 +77,11 @@ def _exact_hierarchical_stats(history: DataFrame, spec: PanelSpec, by: tuple[str
     keys = [*by, "level", "_s", "_d"]
     out = exact_median_by(rows, keys, "_y", "median",
                           extra={"rows": F.count(F.lit(1)).cast("bigint"), "mean": F.avg("_v")})
-    lvl = F.col("level")
-    return out.select(
+    return small.unionByName(out.select(
         "level", *by,
-        F.when(lvl.isin("store_dept", "store"), F.col("_s")).alias(spec.store),
-        F.when(lvl.isin("store_dept", "dept"), F.col("_d")).alias(spec.dept),
-        "rows", "mean", "median")
+        F.lit(None).cast(history.schema[spec.store].dataType).alias(spec.store),
+        F.when(F.col("level") == "dept", F.col("_d")).alias(spec.dept),
+        "rows", "mean", "median"))
 
 
 def attach_levels(df: DataFrame, stats: DataFrame, columns: dict[str, tuple[str, str]],

@@ -5,21 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators.history import history_columns, resolve_history
-from panelcast.session import cut_lineage
+from panelcast.session import new_output_dir
 from panelcast.sources.tables import read_table
 from panelcast.spec import DEFAULT_SPEC
 
 
-def history(spark: SparkSession, data_dir: str, materialize: bool = True) -> DataFrame:
+def history(spark: SparkSession, data_dir: str, materialize: bool = False) -> DataFrame:
     """H: the resolved history of the sales feed in ``data_dir`` (latest delivery wins).
 
-    Jobs read H several times (folds, statistics, lags), so by default it is
-    materialised once to the reliable checkpoint folder instead of resolving
-    the raw feed again for every use.
+    It stays part of the caller's plan, so filters and unused columns reach the
+    scan. Jobs that read it several times (folds, model fits) ask for
+    ``materialize``: it is then written once as Parquet and read from there.
     """
     kept, _ = resolve_history(read_table(spark, data_dir, "weekly_sales"), DEFAULT_SPEC)
     h = history_columns(kept, DEFAULT_SPEC)
-    return cut_lineage(h) if materialize else h
+    if not materialize:
+        return h
+    path = new_output_dir(spark, "resolved-history")
+    h.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from panelcast.operators.folds import distinct_dates, expanding_folds, fold_rows
 from panelcast.operators.metrics import clip_negative, mae as _mae, metric_report as _report, \
     metric_report_exprs, model_comparison as _compare, wmae_expr
 from panelcast.operators.metrics import fold_summary as _fold_summary
-from panelcast.operators.quantiles import exact_median_by
 from panelcast.plans import common
 from panelcast.plans.backtest import seasonal_naive_backtest as _snb, seasonal_naive_fold_forecasts
 from panelcast.spec import DEFAULT_SPEC as S
@@ -21,18 +20,18 @@ log = logging.getLogger("panelcast")
 
 def seasonal_naive_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonal-naive forecast scored on the last three 8-week expanding folds."""
-    return _snb(common.history(spark, data_dir), 3, 8)
+    return _snb(common.history(spark, data_dir, materialize=True), 3, 8)
 
 
 def expanding_folds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three 8-week expanding folds over the distinct dates of the history."""
-    h = common.history(spark, data_dir)
+    h = common.history(spark, data_dir, materialize=True)
     return folds_frame(spark, expanding_folds(distinct_dates(h), 3, 8))
 
 
 def naive_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation rows of the three 8-week folds: fold, keys, date, flag, actual y and forecast p."""
-    h = common.history(spark, data_dir)
+    h = common.history(spark, data_dir, materialize=True)
     folds = expanding_folds(distinct_dates(h), 3, 8)
     fc = seasonal_naive_fold_forecasts(h, folds)
     return fc.select("fold", *S.series_time, S.holiday, F.col("actual").alias("y"), F.col("forecast").alias("p"))
@@ -56,7 +55,7 @@ def fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def parameter_sweep(spark: SparkSession, data_dir: str, settings=(4, 8, 13), n_folds: int = 3) -> DataFrame:
     """Seasonal-naive backtest summary per validation length; a setting whose folds
     cannot be formed is reported and skipped while the others run."""
-    h = common.history(spark, data_dir)
+    h = common.history(spark, data_dir, materialize=True)
     parts = []
     for v in settings:
         try:
@@ -100,7 +99,7 @@ def series_score_summary(results: DataFrame) -> DataFrame:
 
 def mean_series_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean per-series WMAE of the 52-rows-back forecast over series that were scored."""
-    return series_score_summary(lag_row_series_eval(common.history(spark, data_dir), 8, 68))
+    return series_score_summary(lag_row_series_eval(common.history(spark, data_dir, materialize=True), 8, 68))
 
 
 def series_median_fold_results(history: DataFrame, n_folds: int = 3, v: int = 8) -> DataFrame:
@@ -108,7 +107,7 @@ def series_median_fold_results(history: DataFrame, n_folds: int = 3, v: int = 8)
     folds = expanding_folds(distinct_dates(history), n_folds, v)
     train = fold_rows(history, folds, "train")
     valid = fold_rows(history, folds, "valid")
-    med = exact_median_by(train, ["fold", *S.keys], S.target, "forecast")
+    med = train.groupBy("fold", *S.keys).agg(F.median(S.target).alias("forecast"))
     fc = valid.select("fold", *S.series_time, S.holiday, F.col(S.target).alias("actual")) \
         .join(med, ["fold", *S.keys], "left")
     return fc.groupBy("fold").agg(*metric_report_exprs("actual", "forecast", S.holiday, S.holiday_weight))
@@ -116,7 +115,7 @@ def series_median_fold_results(history: DataFrame, n_folds: int = 3, v: int = 8)
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the seasonal-naive and series-median backtests by mean fold WMAE."""
-    h = common.history(spark, data_dir)
+    h = common.history(spark, data_dir, materialize=True)
     naive = _snb(h, 3, 8).select(F.lit("seasonal_naive").alias("model"), "fold", "wmae")
     med = series_median_fold_results(h).select(F.lit("series_median").alias("model"), "fold", "wmae")
     return _compare(naive.unionByName(med)).select("model", "folds", "cv_wmae_mean", "rank", "is_best")

@@ -32,8 +32,8 @@ def sales_upsert_merge(spark: SparkSession, data_dir: str,
                        split_at: dt.datetime = dt.datetime(2021, 6, 1)) -> DataFrame:
     """Store the history of deliveries before ``split_at``, then upsert the later ones into it."""
     raw = read_table(spark, data_dir, "weekly_sales")
-    before = raw.filter(F.col("loaded_at") < F.lit(split_at))
-    batch = raw.filter(F.col("loaded_at") >= F.lit(split_at))
+    split = F.lit(split_at.isoformat(sep=" ")).cast("timestamp_ntz")
+    before, batch = raw.filter(F.col("loaded_at") < split), raw.filter(F.col("loaded_at") >= split)
     out = new_output_dir(spark, "sales_upsert")
     stored, _ = resolve_history(before)
     write_table(stored, f"{out}/stored")
