@@ -126,15 +126,23 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return written(pairs.join(of_a, "a").join(of_b, "b").select("a", "b", "of_a", "of_b").mapInArrow(_similar, "a long, b long"), "near-links")
 
 
-def _open_pairs(bands: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs of different classes that share a band, but for pairs within its largest class."""
+def _open_pairs(bands: DataFrame, classes: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Pairs of different classes that share a band, each made in the first band it shares.
+
+    Pairs whose numbers of elements (``size``) alone rule out the similarity are not made.
+    """
     own = F.coalesce("class_id", "doc_id").alias("class_id")
     members = bands.join(classes, F.col("doc_id") == F.col("id"), "left").select("band", "doc_id", own)
     counts = members.groupBy("band", "class_id").count().groupBy("band").agg(
         F.count("*").alias("classes"), F.max_by("class_id", F.struct("count", "class_id")).alias("largest")).filter("classes > 1")
     mixed = written(members.join(counts.select("band", "largest"), "band"), "mixed-bands")
-    rest = mixed.filter("class_id <> largest").select("band", F.col("doc_id").alias("x"), F.col("class_id").alias("x_class"))
-    pairs = rest.join(mixed, "band").filter("x_class <> class_id AND (class_id = largest OR x < doc_id)")
+    own_bands = mixed.groupBy("doc_id").agg(F.array_sort(F.collect_set("band")).alias("bands"))
+    mixed = written(mixed.join(own_bands, "doc_id").join(sizes, "doc_id"), "open-members")
+    rest = mixed.filter("class_id <> largest").select(F.col("band").alias("x_band"), *(F.col(c).alias(f"x_{c}") for c in ("doc_id", "class_id", "bands", "size")))
+    pairs = rest.join(mixed, (F.col("x_band") == F.col("band")) & F.expr(
+        "x_class_id <> class_id AND (class_id = largest OR x_doc_id < doc_id)"
+        f" AND least(x_size, size) >= {SIMILAR} * greatest(x_size, size)"
+        " AND array_intersect(x_bands, bands)[0] = x_band")).withColumnRenamed("x_doc_id", "x")
     return pairs.select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).distinct()
 
 
@@ -151,8 +159,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
              .select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct())
     members = broadcast_if_small(written(bands.select("doc_id").distinct(), "band-members"))
     sets = written(once.join(members, "doc_id", "left_semi").mapInArrow(_element_sets, "doc_id long, elements binary"), "element-sets")
+    sizes = sets.select("doc_id", (F.length("elements") / 4).alias("size"))
     links = _links(pairs, sets)
-    links = links.union(_links(_open_pairs(bands.select("band", "doc_id"), linked_classes(links)), sets))
+    links = links.union(_links(_open_pairs(bands.select("band", "doc_id"), linked_classes(links), sizes), sets))
     return linked_classes(links.union(copies.select("first_id", "copy_id")))
 
 
