@@ -11,9 +11,11 @@ similarity.
 Documents that agree in all coordinates of a band are candidates. Each is compared
 with two leaders of its band, the one with the smallest id and one chosen anew for
 every band; pairs with a similarity of at least ``SIMILAR`` on the whole texts are
-links, and linked documents form classes. Where a band still holds several classes,
-the members outside its largest class are compared with all other classes in it. So
-no candidate pair is left open, and a large class costs a few comparisons a member.
+links, and linked documents form classes. Where bands still hold several classes, their
+members are joined on their rarest elements: two similar texts share one of the first
+few. Only pairs whose common elements can still reach the similarity from there on are
+compared. So no similar pair is left open, also in large groups of texts that are alike
+but mostly not similar enough.
 
 Equal texts are joined first. Texts of fewer than ``SHINGLE`` words are one element.
 Missing texts, texts without words and rows without an id are similar to nothing but
@@ -35,6 +37,7 @@ SHINGLE = 5
 SIMILAR = 0.8
 BANDS, BAND_ROWS = 25, 5
 _STEP = np.uint64(0xD1B54A32D192ED03)
+_ROUNDING = 1e-6
 
 
 def weighted_elements(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -126,24 +129,54 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return written(pairs.join(of_a, "a").join(of_b, "b").select("a", "b", "of_a", "of_b").mapInArrow(_similar, "a long, b long"), "near-links")
 
 
-def _open_pairs(bands: DataFrame, classes: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Pairs of different classes that share a band, each made in the first band it shares.
+def _open_elements(batches):
+    """A row for each element of every text; ``body`` tells apart the texts of one id, ``size`` is their number of elements."""
+    for batch in batches:
+        for row, texts in chunks(batch["text"]):
+            elements, text = weighted_elements(split_words(texts, lower=True))
+            size = np.bincount(text, minlength=len(texts))
+            body = np.zeros(len(texts), np.uint64)
+            np.add.at(body, text, elements)
+            own = [batch[c].to_numpy()[row + text] for c in ("doc_id", "class_id")]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (elements.view(np.int64), *own, body.view(np.int64)[text], size[text].astype(np.int32))],
+                                             ["element", "doc_id", "class_id", "body", "size"])
+
 
-    Pairs whose numbers of elements (``size``) alone rule out the similarity are not made.
+def _first_elements(docs: DataFrame) -> DataFrame:
+    """The elements of each text by which a similar text can be found, rarest first.
+
+    With all elements in one order, the first that two texts have in common has all their
+    other common ones behind it. So it stands where ``left``, the number of elements from
+    it on, still suffices for the similarity. Elements of one text alone are only counted.
     """
+    elements = written(docs.mapInArrow(_open_elements, "element long, doc_id long, class_id long, body long, size int"), "open-elements")
+    shared = written(elements.groupBy("element").agg(F.count("*").alias("texts")).filter("texts > 1"), "shared-elements")
+    ordered = F.array_sort(F.collect_list(F.struct("texts", "element"))).alias("ordered")
+    return (elements.join(shared, "element").groupBy("doc_id", "class_id", "body", "size").agg(ordered)
+            .select("doc_id", "class_id", "size", F.size("ordered").alias("shared"), F.posexplode("ordered"))
+            .select("col.element", "doc_id", "class_id", "size", (F.col("shared") - F.col("pos")).alias("left"))
+            .filter(F.col("left") >= SIMILAR * F.col("size") - _ROUNDING))
+
+
+def _open_pairs(bands: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs of different classes that may be similar, among the documents whose bands hold several classes."""
     own = F.coalesce("class_id", "doc_id").alias("class_id")
     members = bands.join(classes, F.col("doc_id") == F.col("id"), "left").select("band", "doc_id", own)
-    counts = members.groupBy("band", "class_id").count().groupBy("band").agg(
+    several = members.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).filter("low < high").select("band")
+    several = written(members.join(several, "band").select("doc_id", "class_id").distinct(), "open-documents")
+    first = written(_first_elements(docs.join(broadcast_if_small(several), "doc_id").select("doc_id", "class_id", "text")), "first-elements")
+    largest = first.groupBy("element", "class_id").count().groupBy("element").agg(
         F.count("*").alias("classes"), F.max_by("class_id", F.struct("count", "class_id")).alias("largest")).filter("classes > 1")
-    mixed = written(members.join(counts.select("band", "largest"), "band"), "mixed-bands")
-    own_bands = mixed.groupBy("doc_id").agg(F.array_sort(F.collect_set("band")).alias("bands"))
-    mixed = written(mixed.join(own_bands, "doc_id").join(sizes, "doc_id"), "open-members")
-    rest = mixed.filter("class_id <> largest").select(F.col("band").alias("x_band"), *(F.col(c).alias(f"x_{c}") for c in ("doc_id", "class_id", "bands", "size")))
-    pairs = rest.join(mixed, (F.col("x_band") == F.col("band")) & F.expr(
-        "x_class_id <> class_id AND (class_id = largest OR x_doc_id < doc_id)"
-        f" AND least(x_size, size) >= {SIMILAR} * greatest(x_size, size)"
-        " AND array_intersect(x_bands, bands)[0] = x_band")).withColumnRenamed("x_doc_id", "x")
-    return pairs.select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).distinct()
+    first = written(first.join(largest.select("element", "largest"), "element")
+                    .select("element", (F.col("class_id") != F.col("largest")).alias("outside"), "doc_id", "class_id", "size", "left"), "open-members")
+    # The smaller text of a pair looks for the larger; members of an element's largest class look outside it only.
+    smaller = first.filter((1 + SIMILAR) * F.col("left") >= 2 * SIMILAR * F.col("size") - _ROUNDING).select(
+        "element", F.explode(F.when(F.col("outside"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))).alias("outside"),
+        *(F.col(c).alias(f"x_{c}") for c in ("doc_id", "class_id", "size", "left")))
+    pairs = smaller.join(first, ["element", "outside"]).filter(
+        (F.col("x_class_id") != F.col("class_id")) & (F.struct("x_size", "x_doc_id") < F.struct("size", "doc_id"))
+        & ((1 + SIMILAR) * F.least("x_left", "left") >= SIMILAR * (F.col("x_size") + F.col("size")) - _ROUNDING))
+    return pairs.select(F.least("x_doc_id", "doc_id").alias("a"), F.greatest("x_doc_id", "doc_id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -159,9 +192,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
              .select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct())
     members = broadcast_if_small(written(bands.select("doc_id").distinct(), "band-members"))
     sets = written(once.join(members, "doc_id", "left_semi").mapInArrow(_element_sets, "doc_id long, elements binary"), "element-sets")
-    sizes = sets.select("doc_id", (F.length("elements") / 4).alias("size"))
     links = _links(pairs, sets)
-    links = links.union(_links(_open_pairs(bands.select("band", "doc_id"), linked_classes(links), sizes), sets))
+    links = links.union(_links(_open_pairs(bands.select("band", "doc_id"), linked_classes(links), once), sets))
     return linked_classes(links.union(copies.select("first_id", "copy_id")))
 
 

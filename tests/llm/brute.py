@@ -3,6 +3,7 @@
 import hashlib
 import re
 import string
+from collections import Counter
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -76,3 +77,18 @@ def without_repeated_lines(docs, least_words=6):
         kept = [x for i, (x, k) in enumerate(zip(lines, keys)) if not k or (first[k] == (d, i) and k not in near)]
         out[d] = None if text is None else "\n".join(kept)
     return out
+
+
+def near_classes(docs, size=5, similar=0.8):
+    """docs: id -> text. Returns id -> smallest id of the class of texts linked by weighted Jaccard similarity."""
+    grams = {}
+    for d, text in docs.items():
+        words = text.translate(LOWER).split()
+        grams[d] = Counter(tuple(words[i:i + size]) for i in range(len(words) - size + 1))
+    classes = {d: d for d in docs}
+    for a in docs:
+        for b in docs:
+            if a < b and (grams[a] & grams[b]).total() >= similar * (grams[a] | grams[b]).total():
+                old, new = sorted((classes[a], classes[b]), reverse=True)
+                classes = {d: new if c == old else c for d, c in classes.items()}
+    return classes

@@ -110,6 +110,22 @@ def test_near_duplicates(docs, nothing):
     assert near_dedup.duplicate_classes(nothing).count() == 0
 
 
+def test_near_duplicates_in_a_group_of_variants(spark):
+    """Copies of one made-up text with up to 20 changed words each: many alike, only some similar enough."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(200)]
+    texts = {}
+    for i in range(150):
+        words = list(base)
+        for _ in range(rng.randint(1, 20)):
+            words[rng.randrange(200)] = rng.choice("abc")
+        texts[i] = " ".join(words)
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    classes = {r.doc_id: r.class_id for r in near_dedup.duplicate_classes(table).collect()}
+    assert classes == brute.near_classes(texts)
+    assert 5 < len(set(classes.values())) < 145
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     a, b = np.arange(300, dtype=np.uint64) ** 5, np.arange(100, 400, dtype=np.uint64) ** 5
     signs = near_dedup.dart_signatures(np.concatenate([a, b]), np.repeat([0, 1], 300), 2, 2000)
