@@ -9,9 +9,8 @@ Two texts agree in a coordinate with the probability of their weighted Jaccard
 similarity.
 
 Documents that agree in all coordinates of a band are candidates. Each is compared
-with two leaders of its band, the one with the smallest id and one chosen anew for
-every band; pairs with a similarity of at least ``SIMILAR`` on the whole texts are
-links, and linked documents form classes. Where bands still hold several classes, their
+with the one of its band that has the smallest id; pairs with a similarity of at least
+``SIMILAR`` on the whole texts are links, and linked documents form classes. Where bands still hold several classes, their
 members are joined on their rarest elements: two similar texts share one of the first
 few. Only pairs whose common elements can still reach the similarity from there on are
 compared. So no similar pair is left open, also in large groups of texts that are alike
@@ -185,11 +184,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     copies = copies_of_earlier(docs)
     once = docs.join(broadcast_if_small(copies), F.col("doc_id") == F.col("copy_id"), "left_anti")
     bands = once.mapInArrow(_bands, "band long, doc_id long")
-    other = F.min_by("doc_id", F.xxhash64("band", "doc_id")).alias("other")
-    leaders = bands.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), other).filter("first < last")
-    bands = written(bands.join(leaders, "band").select("band", "doc_id", "first", "other"), "shared-bands")
-    pairs = (bands.select("doc_id", F.explode(F.array("first", "other")).alias("leader")).filter("doc_id <> leader")
-             .select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct())
+    leaders = bands.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    bands = written(bands.join(leaders, "band").select("band", "doc_id", "first"), "shared-bands")
+    pairs = bands.filter("doc_id > first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
     members = broadcast_if_small(written(bands.select("doc_id").distinct(), "band-members"))
     sets = written(once.join(members, "doc_id", "left_semi").mapInArrow(_element_sets, "doc_id long, elements binary"), "element-sets")
     links = _links(pairs, sets)
