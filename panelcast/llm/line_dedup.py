@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.llm.tables import broadcast_if_small, corpus_table, free_name, written
-from panelcast.llm.words import chunks, mix, split_lines
+from panelcast.llm.words import chunks, mix, slices, split_lines
 
 LEAST_WORDS = 6
 _STEP = np.uint64(0x9FB21C651E98DF25)
@@ -69,7 +69,7 @@ def _lines(batches):
 
 def _listed_lines(batches):
     """The words of the lines listed in ``lines``."""
-    for batch in batches:
+    for batch in slices(batches):
         out = [(doc, at, text.split("\n")[at].lower().split()) for doc, text, lines in
                zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "lines"))) for at in lines]
         doc, at, words = zip(*out) if out else ((), (), ())
@@ -96,6 +96,8 @@ def one_edit_apart(a: Column, b: Column) -> Column:
 def near_repeats(lines: DataFrame) -> DataFrame:
     """``doc_id`` and ``at`` of the lines (distinct, with ``words``) that an earlier one resembles."""
     variants = written(lines.select("doc_id", "at", F.inline(deletion_variants(F.col("words")))), "line-variants")
+    shared = variants.groupBy("variant").agg(F.min(_place()).alias("a"), F.max(_place()).alias("b")).filter("a < b").select("variant")
+    variants = written(variants.join(shared, "variant"), "shared-variants")
     by_gap = variants.groupBy("variant", "gap").agg(F.min(_place()).alias("earliest"))
     cut, whole = by_gap.filter("gap > 0"), by_gap.filter("gap = 0").select("variant", "earliest")
     replaced = variants.filter("gap > 0").join(cut, ["variant", "gap"])
@@ -111,7 +113,7 @@ def near_repeats(lines: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the numbers (from 0) of the ``lines`` that go."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id IS NOT NULL AND text IS NOT NULL")
-    places = docs.mapInArrow(_lines, "line long, doc_id long, at int, halves array<long>")
+    places = written(docs.mapInArrow(_lines, "line long, doc_id long, at int, halves array<long>"), "line-places")
     firsts = written(places.groupBy("line").agg(F.min(_place()).alias("first"), F.count("*").alias("copies")), "distinct-lines")
     halves = places.select("line", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).filter("a < b").select("half")
@@ -133,7 +135,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     names, text = docs.columns, docs.columns.index("text")
 
     def cleaned(batches):
-        for batch in batches:
+        for batch in slices(batches):
             texts = [t if not drop else "\n".join(x for i, x in enumerate(t.split("\n")) if i not in drop)
                      for t, drop in ((t, set(lines or ())) for t, lines in zip(batch["text"].to_pylist(), batch[gone].to_pylist()))]
             columns = batch.columns[:len(names)]

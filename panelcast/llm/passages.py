@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.tables import broadcast_if_small, copies_of_earlier, corpus_table, written
-from panelcast.llm.words import chunks, gram_hashes, split_words, window_seeds
+from panelcast.llm.words import chunks, gram_hashes, slices, split_words, window_seeds
 
 WINDOW = 13
 SEED = 7
@@ -81,7 +81,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
 def _clean(batches):
     """The words of each text that stay, joined by single spaces."""
-    for batch in batches:
+    for batch in slices(batches):
         out = []
         for doc, text, spans, copy in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "spans", "copy"))):
             words = [w for w in _split(text or "") if w]

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
+SLICE_ROWS = 1_000
 _BASE = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -63,6 +64,13 @@ def chunks(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
         row = stop
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of ``SLICE_ROWS``, for steps that turn texts into Python strings."""
+    for batch in batches:
+        for row in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(row, SLICE_ROWS)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The joined UTF-8 bytes of a slice from :func:`chunks` and where each text starts (and the end)."""
     at = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -74,7 +82,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit polynomial hash of each span of bytes; equal bytes give equal hashes anywhere."""
     if len(_powers[0]) <= len(data):
-        n = max(len(data) + 1, 2 * CHUNK_BYTES)
+        n = max(len(data), CHUNK_BYTES) + 1
         inverse = pow(_BASE, -1, 1 << 64)
         for i, base in enumerate((_BASE, inverse)):
             p = np.full(n, base, np.uint64)
