@@ -3,31 +3,32 @@
 Tokens are the words of a text with A-Z in lower case, then one end token. A pair of
 neighbouring tokens seen ``c`` times is put into the filter once for each level up to
 the logarithm of ``c``. Probing level after level until one is missing gives back the
-quantised count; the filter holds no pairs themselves. It consists of blocks of a fixed
-size that are filled where the counts are made, and is broadcast to score all texts.
+quantised count; the filter holds no pairs themselves. It consists of blocks that are
+filled where the counts are made, with at least eight bits for each entry.
 
-The probability of a token after another is its pair count, smoothed with the token's
-own probability by a weight that grows with the count of the first one. Own counts are
-exact for the ``FREQUENT`` most frequent words, which are broadcast as well; all rarer
-and unknown words share the rest of the probability evenly.
+The filter holds every pair of the training texts, so it grows with them. To score texts,
+it is broadcast in slices of ``FILTER_BYTES`` at most. Each slice answers for the tokens
+whose pairs lie in it, and the sums of all slices are added for each text.
 
-Sizes: one byte of filter for each token of the training texts, ``FILTER_BYTES`` at most.
-Beyond four bits a token, pairs must occur often enough that at most a quarter as many
-pairs as the filter has bits can be in it; rarer ones count as unseen and leave the
-probability to the token itself. The corpus counts always cover all training texts.
+The probability of a token after another is its pair count, smoothed with the token's
+own probability by a weight that grows with the count of the first one. The counts of
+single words are exact. Those of the ``FREQUENT`` most frequent ones are broadcast;
+tokens that need a rarer word's count wait for a join. An unknown word counts as seen once.
 
-The baseline is the unigram model with one added to every count. Its counts are exact
-for every word: those of rare words come from a join.
+The baseline is the unigram model with one added to every count.
 
 Missing texts are empty and consist of the end token.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +38,8 @@ from panelcast.llm.words import chunks, mix, split_words
 FREQUENT = 1_000_000
 FILTER_BYTES = 1 << 26
 BLOCK_BITS = 21
+ENTRY_BITS = 8
+TASK_BLOCKS = 16
 LEVEL_BASE = 1.5
 SMOOTHING, SMOOTHING_POWER = 1.0, 0.8
 END = np.uint64(0x1F83D9ABFB41BD6B)
@@ -78,21 +81,30 @@ def _bits(pair: np.ndarray, level: int) -> np.ndarray:
 
 @dataclass
 class LogFrequencyFilter:
-    """Blocks of bits; a pair belongs to the block that its hash names."""
+    """A slice of the filter; a pair belongs to the block that its hash names.
+
+    ``start`` and ``size`` are in bits and cover the blocks of all slices; ``start`` is -1 for those of others.
+    """
 
-    blocks: np.ndarray
+    data: np.ndarray
+    start: np.ndarray
+    size: np.ndarray
+
+    def holds(self, pair: np.ndarray) -> np.ndarray:
+        """Whether this slice answers for each pair."""
+        return self.start[(pair % np.uint64(len(self.start))).astype(np.int64)] >= 0
 
     def counts(self, pair: np.ndarray) -> np.ndarray:
         """Quantised counts, 0 where the first level is missing."""
         out, live, level = np.zeros(len(pair)), np.arange(len(pair)), 0
-        start = (pair % np.uint64(len(self.blocks))).astype(np.int64) << BLOCK_BITS
-        flat = self.blocks.reshape(-1)
+        block = (pair % np.uint64(len(self.start))).astype(np.int64)
+        start, mask = self.start[block], self.size[block] - 1
         while len(live):
             level += 1
             there = np.ones(len(live), bool)
             for at in _bits(pair[live], level):
-                at += start[live]
-                there &= (flat[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+                at = (at & mask[live]) + start[live]
+                there &= (self.data[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
             live = live[there]
             out[live] = max(1.0, 1.2 * LEVEL_BASE ** (level - 1))
         return out
@@ -126,25 +138,39 @@ class FrequentWords:
 
 @dataclass
 class LanguageModel:
-    pairs: LogFrequencyFilter
+    """``blocks`` is the written filter (``block``, ``bits``), ``sizes`` the bytes of each block."""
+
+    blocks: DataFrame
+    sizes: np.ndarray
     frequent: FrequentWords
     total: int
     distinct: int
 
-    def score(self, token: np.ndarray, before: np.ndarray, count: np.ndarray) -> np.ndarray:
-        """log10 probability of each token after the one before it; ``count`` is its own exact count or 0."""
-        rare = (self.total - self.frequent.n.sum() + 1) / (self.distinct - len(self.frequent.n) + 1)
-        own = np.where(count > 0, count, rare) / (self.total + 1)
-        context = np.concatenate([[0], count[:-1]])
-        context[before == END] = self.frequent.counts(np.array([END]))[0]
-        context = np.where(context > 0, context, max(1.0, rare))
-        pair = np.minimum(self.pairs.counts(pair_hash(token, before)), context)
-        weight = SMOOTHING * context ** SMOOTHING_POWER
-        return np.log10((pair + weight * own) / (context + weight))
+    def slices(self) -> Iterator[LogFrequencyFilter]:
+        """The filter in runs of blocks that take ``FILTER_BYTES`` at most, or one block."""
+        first = 0
+        while first < len(self.sizes):
+            ends = np.cumsum(self.sizes[first:])
+            stop = first + max(1, int(np.searchsorted(ends, FILTER_BYTES, "right")))
+            start = np.full(len(self.sizes), -1)
+            start[first:stop] = 8 * (ends - self.sizes[first:])[:stop - first]
+            data = np.zeros(ends[stop - first - 1], np.uint8)
+            for row in self.blocks.filter(F.col("block").between(first, stop - 1)).toLocalIterator():
+                at = start[row.block] // 8
+                data[at:at + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
+            yield LogFrequencyFilter(data, start, 8 * self.sizes)
+            first = stop
+
 
+def log_probability(pair: np.ndarray, own: np.ndarray, context: np.ndarray, total: int) -> np.ndarray:
+    """log10 probability of tokens from the counts of their pairs, of themselves and of the tokens before them."""
+    own, context = np.maximum(own, 1) / (total + 1), np.maximum(context, 1)
+    weight = SMOOTHING * context ** SMOOTHING_POWER
+    return np.log10((np.minimum(pair, context) + weight * own) / (context + weight))
 
-def _pair_blocks(training: DataFrame, blocks: int, least: int) -> np.ndarray:
-    """Count all pairs and fill the filter where the counts are."""
+
+def _pair_blocks(training: DataFrame, blocks: int) -> DataFrame:
+    """Count all pairs and fill the filter where the counts are; written."""
 
     def counted(batches):
         for batch in batches:
@@ -154,6 +180,7 @@ def _pair_blocks(training: DataFrame, blocks: int, least: int) -> np.ndarray:
 
     def filled(batches):
         own: dict[int, np.ndarray] = {}
+        entries: dict[int, int] = {}
         for batch in batches:
             pair, block = batch["pair"].to_numpy().view(np.uint64), batch["block"].to_numpy()
             levels = 1 + np.floor(np.log(batch["n"].to_numpy()) / np.log(LEVEL_BASE) + 1e-9).astype(int)
@@ -163,15 +190,17 @@ def _pair_blocks(training: DataFrame, blocks: int, least: int) -> np.ndarray:
                 for b in np.unique(of):
                     bits = own.setdefault(int(b), np.zeros(1 << BLOCK_BITS, bool))
                     bits[places[:, of == b]] = True
+                    entries[int(b)] = entries.get(int(b), 0) + int((of == b).sum())
         for b, bits in own.items():
+            while len(bits) >= max(16, 2 * ENTRY_BITS * entries[b]):
+                bits = bits[:len(bits) // 2] | bits[len(bits) // 2:]
             yield pa.RecordBatch.from_arrays([pa.array([b], pa.int32()), pa.array([np.packbits(bits, bitorder="little").tobytes()])], ["block", "bits"])
 
-    counts = (training.mapInArrow(counted, "pair long, n long, block int").repartition("block")
-              .groupBy("block", "pair").agg(F.sum("n").alias("n")).filter(F.col("n") >= least))
-    out = np.zeros((blocks, 1 << (BLOCK_BITS - 3)), np.uint8)
-    for row in counts.select("block", "pair", "n").mapInArrow(filled, "block int, bits binary").toLocalIterator():
-        out[row.block] |= np.frombuffer(row.bits, np.uint8)
-    return out
+    pairs = training.mapInArrow(counted, "pair long, n long, block int")
+    tasks = blocks // TASK_BLOCKS
+    many = tasks > int(training.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = (pairs.repartition(tasks, "block") if many else pairs.repartition("block")).groupBy("block", "pair").agg(F.sum("n").alias("n"))
+    return written(counts.select("block", "pair", "n").mapInArrow(filled, "block int, bits binary"), "pair-filter")
 
 
 def fit_language_model(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
@@ -183,47 +212,102 @@ def fit_language_model(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
     total, distinct = sum(r.n for r in sizes), sum(r.words for r in sizes)
     held = np.cumsum([r.words for r in sizes])
     least = min((r.least for r, h in zip(sizes, held) if h <= FREQUENT), default=total + 1)
-    top = words.filter(F.col("n") >= least).toArrow()
+    top = words.filter((F.col("n") >= least) | (F.col("word") == int(END.view(np.int64)))).toArrow()
     frequent = FrequentWords(top["word"].to_numpy().view(np.uint64), top["n"].to_numpy())
-    bits = 8 * min(FILTER_BYTES, max(total, 1))
-    blocks = -(-bits // (1 << BLOCK_BITS))
-    least_pairs = -(-4 * total // (blocks << BLOCK_BITS)) or 1
-    return LanguageModel(LogFrequencyFilter(_pair_blocks(training, blocks, least_pairs)), frequent, total, distinct), words
+    block_bytes = np.ones(-(-ENTRY_BITS * max(total, 1) // (1 << BLOCK_BITS)), np.int64)
+    blocks = _pair_blocks(training, len(block_bytes))
+    for row in blocks.select("block", F.length("bits").alias("bytes")).collect():
+        block_bytes[row.block] = row.bytes
+    return LanguageModel(blocks, block_bytes, frequent, total, distinct), words
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, words: DataFrame) -> DataFrame:
-    """doc_id, n_tokens, n_known, train_tokens, base_score and score of every row."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    total, distinct = model.total, model.distinct
+#: Tokens that wait for the count of a rarer word, their own (``own`` is 0) or that of the one before.
+WAITING = "array<struct<word: long, before: long, own: long, context: long, pair: double>>"
+SUMS = ["n_tokens", "n_known", "logs", "score"]
+
 
-    def scored(batches):
-        lm = shared.value
+def _probe(texts: DataFrame, pairs: LogFrequencyFilter, frequent: Broadcast, total: int) -> DataFrame:
+    """Sums over the tokens of each text that a slice of the filter answers for; written."""
+    shared = texts.sparkSession.sparkContext.broadcast(pairs)
+
+    def probed(batches):
+        pairs, words = shared.value, frequent.value
+        end = words.counts(np.array([END]))
         for batch in batches:
             parts = []
-            for _, texts in chunks(batch["text"]):
-                token, before, text = tokens(texts)
-                count = lm.frequent.counts(token)
-                known = count > 0
-                add = lambda values: np.bincount(text, values, len(texts))
-                rare = pa.array(token[~known].view(np.int64))
-                ends = np.append(0, np.cumsum(add(~known))).astype(np.int32)
+            for _, part in chunks(batch["text"]):
+                token, before, text = tokens(part)
+                pair = pair_hash(token, before)
+                here = pairs.holds(pair)
+                needed = here | np.append(here[1:], False)
+                own = np.zeros(len(token), np.int64)
+                own[needed] = words.counts(token[needed])
+                context = np.concatenate([end, own[:-1]])
+                token, before, text, pair, own, context = (x[here] for x in (token, before, text, pair, own, context))
+                pair = pairs.counts(pair)
+                known, waits = own > 0, (own == 0) | (context == 0)
+                add = lambda values: np.bincount(text, values, len(part))
+                ends = np.append(0, np.cumsum(add(waits))).astype(np.int32)
+                waiting = pa.StructArray.from_arrays([pa.array(x[waits]) for x in (token.view(np.int64), before.view(np.int64), own, context, pair)],
+                                                     ["word", "before", "own", "context", "pair"])
+                score = np.where(waits, 0.0, log_probability(pair, own, context, total))
                 parts.append(pa.RecordBatch.from_arrays(
-                    [pa.array(add(np.ones(len(token))).astype(np.int64)), pa.array(add(known).astype(np.int64)), pa.array(add(np.log10(count + 1))),
-                     pa.array(add(lm.score(token, before, count))), pa.ListArray.from_arrays(pa.array(ends), rare)],
-                    ["n_tokens", "known", "logs", "score", "rare"]))
+                    [pa.array(add(np.ones(len(token))).astype(np.int64)), pa.array(add(known).astype(np.int64)), pa.array(add(np.log10(own + 1))),
+                     pa.array(add(score)), pa.ListArray.from_arrays(pa.array(ends), waiting)], [*SUMS, "waiting"]))
             if parts:
                 table = pa.Table.from_batches(parts).combine_chunks()
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], *(c.chunk(0) for c in table.columns)], ["doc_id", *table.column_names])
-
-    schema = "doc_id long, n_tokens long, known long, logs double, score double, rare array<long>"
-    parts = written(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(scored, schema)
-                    .withColumn("row", F.monotonically_increasing_id()), "text-scores")
-    rare = (parts.select("row", F.explode("rare").alias("word")).join(words, "word").groupBy("row")
-            .agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs")))
-    zero = lambda c: F.coalesce(c, F.lit(0))
-    return parts.join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("known") + zero("more")).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("logs") + zero("more_logs") - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"), "score")
+                yield pa.RecordBatch.from_arrays([batch["row"], batch["doc_id"], *(c.chunk(0) for c in table.columns)], ["row", "doc_id", *table.column_names])
+
+    schema = f"row long, doc_id long, n_tokens long, n_known long, logs double, score double, waiting {WAITING}"
+    out = written(texts.mapInArrow(probed, schema), "text-scores")
+    shared.unpersist()
+    return out
+
+
+def _add_waiting(parts: DataFrame, words: DataFrame, total: int) -> DataFrame:
+    """Look up the rarer words and add the tokens that waited for them."""
+
+    def added(batches):
+        for batch in batches:
+            waiting, found = batch["waiting"], batch["found"].flatten()
+            text = np.repeat(np.arange(batch.num_rows), waiting.value_lengths().fill_null(0).to_numpy())
+            word, before, own, context, pair = (x.to_numpy(zero_copy_only=False) for x in waiting.flatten().flatten())
+            rare, n = (x.to_numpy(zero_copy_only=False) for x in found.flatten())
+            rare, first = np.unique(rare, return_index=True)
+            rare, n = np.append(rare, 0), np.append(n[first], 0)
+
+            def count(w):
+                at = np.searchsorted(rare[:-1], w)
+                return np.where(rare[at] == w, n[at], 0)
+
+            late = own == 0
+            own, context = np.where(late, count(word), own), np.where(context == 0, count(before), context)
+            add = lambda values: np.bincount(text, values, batch.num_rows)
+            more = {"n_known": add(late & (own > 0)).astype(np.int64), "logs": add(np.where(late, np.log10(own + 1), 0.0)),
+                    "score": add(log_probability(pair, own, context, total))}
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(batch[c].to_numpy() + more.get(c, 0)) for c in SUMS)], ["doc_id", *SUMS])
+
+    needs = lambda count, word: F.transform(F.filter("waiting", lambda x: x[count] == 0), lambda x: x[word])
+    found = (parts.select("row", F.explode(F.array_distinct(F.concat(needs("own", "word"), needs("context", "before")))).alias("word"))
+             .join(words, "word").groupBy("row").agg(F.collect_list(F.struct("word", "n")).alias("found")))
+    return (parts.join(found, "row", "left").select("doc_id", *SUMS, "waiting", F.coalesce("found", F.array().cast("array<struct<word: long, n: long>>")).alias("found"))
+            .mapInArrow(added, "doc_id long, n_tokens long, n_known long, logs double, score double"))
+
+
+def score_texts(docs: DataFrame, model: LanguageModel, words: DataFrame) -> DataFrame:
+    """doc_id, n_tokens, n_known, train_tokens, base_score and score of every row."""
+    total, distinct = model.total, model.distinct
+    frequent = docs.sparkSession.sparkContext.broadcast(model.frequent)
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    if model.sizes.sum() > FILTER_BYTES:
+        texts = written(texts, "numbered-texts")
+    parts = [_probe(texts, pairs, frequent, total) for pairs in model.slices()]
+    merged = parts[0] if len(parts) == 1 else written(
+        reduce(DataFrame.unionAll, parts).groupBy("row", "doc_id")
+        .agg(*(F.sum(c).alias(c) for c in SUMS), F.flatten(F.collect_list("waiting")).alias("waiting")), "merged-scores")
+    return _add_waiting(merged, words, total).select(
+        "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("logs") - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"), "score")
 
 
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -197,3 +197,19 @@ def test_language_model_baseline_is_exact(docs, texts, nothing):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens[r.doc_id]),) * 2 + (total,)
         assert r.base_score == pytest.approx(want) and r.score < 0
     assert language_model.score_texts(docs, *language_model.fit_language_model(nothing)).count() == len(texts)
+
+
+def test_language_model_scores_do_not_depend_on_slices(spark, monkeypatch):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(3000)]
+    rows = [(i, " ".join(rng.choices(words, k=2000)) + f" only{i}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4).cache()
+    score = lambda: {r.doc_id: r for r in language_model.score_texts(docs, *language_model.fit_language_model(docs.filter("doc_id > 9"))).collect()}
+    whole = score()
+    monkeypatch.setattr(language_model, "FILTER_BYTES", 1 << 18)
+    monkeypatch.setattr(language_model, "FREQUENT", 1000)
+    sliced = score()
+    assert len(sliced) == len(rows)
+    for i, r in whole.items():
+        assert (sliced[i].n_tokens, sliced[i].n_known) == (r.n_tokens, r.n_known) == (2002, 2001 + (i > 9))
+        assert (sliced[i].score, sliced[i].base_score) == pytest.approx((r.score, r.base_score))
