@@ -1,8 +1,10 @@
 """Licence scan by sentence rules.
 
-A text is cut into sentences, each sentence is normalised (lower case, words only)
-and looked up among the sentences that licence notices consist of. What remains of
-a document is the sequence of the identifiers found, in reading order. Ordered
+The sentences that licence notices consist of are looked up in a text by their words in
+lower case. A known sentence begins and ends where a line or a part of a sentence does.
+It may run over line breaks with the comment marks after them, and over colons and
+semicolons, but not over a blank line or a full stop. What remains of a document is the
+sequence of the identifiers found, in reading order. Ordered
 rules name a licence for each known sequence; a rule takes its identifiers out of
 the sequence, so a short notice inside a longer one is not reported again.
 
@@ -61,6 +63,8 @@ SENTENCES = {
 
 #: Licence of each sequence of sentences; longer sequences come first.
 RULES = [
+    ("BSD-3-Clause", ("all-rights-reserved", "bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
+    ("BSD-2-Clause", ("all-rights-reserved", "bsd-grant", "bsd-source", "bsd-binary")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("Apache-2.0", ("apache2-licensed", "apache2-compliance", "apache2-copy")),
@@ -77,16 +81,20 @@ RULES = [
     ("Proprietary", ("all-rights-reserved",)),
 ]
 
-#: Ends of sentences: line breaks that end one, and a stop, colon or semicolon before white space.
-SENTENCE_END = r"(?<=[.!?:;])\s+|\s*\n\s*"
+#: Where no sentence goes on, marked H: a stop before white space, and a line break before a line without words.
+SENTENCE_END = r"[.!?](?=\s)|\n(?=[^a-z0-9\n]*\n)"
+#: Where one may end or go on, marked S: a colon or semicolon, and a line start with its comment mark or list letter.
+PART_END = r"[:;](?=\s)|(?:^|\n)[^a-z0-9\nH]*+(?:(?:dnl|rem|[a-z0-9]\))\s)?"
 
 
 def licence_sentences(text: Column, sentences: dict[str, str]) -> Column:
     """Identifiers of the known sentences in a text, in reading order."""
     known = F.create_map(*(F.lit(x) for pair in sentences.items() for x in pair))
-    words = lambda s: F.trim(F.regexp_replace(s, "[^a-z0-9]+", " "))
-    parts = F.transform(F.split(F.lower(text), SENTENCE_END), words)
-    return F.transform(F.filter(parts, lambda s: s.isin(*sentences)), lambda s: known[s])
+    marked = F.regexp_replace(F.regexp_replace(F.lower(text), SENTENCE_END, "H"), PART_END, "S")
+    longest_first = sorted(sentences, key=len, reverse=True)
+    any_known = "|".join("[^a-z0-9H]++".join(s.split()) for s in longest_first)
+    found = F.regexp_extract_all(marked, F.lit(rf"[HS][^a-z0-9HS]*+({any_known})(?=[^a-z0-9HS]*+(?:[HS]|\z))"), F.lit(1))
+    return F.transform(found, lambda s: known[F.regexp_replace(s, "[^a-z0-9]+", " ")])
 
 
 def scan_licences(docs: DataFrame, sentences: dict[str, str] | None = None,

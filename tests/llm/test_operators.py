@@ -164,6 +164,60 @@ def test_licences(spark, nothing):
     assert licences.scan_licences(nothing).count() == 0
 
 
+MIT = """MIT License
+
+Copyright (c) 2020 Some Body
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND."""
+BSD = """Copyright (c) 2020, Some Body
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_NAMES = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+GPL2 = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version."""
+GPL3 = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+
+
+def test_licences_in_wrapped_notices(spark):
+    notices = {"MIT": MIT, "BSD-2-Clause": BSD, "BSD-3-Clause": BSD + BSD_NAMES, "GPL-2.0-or-later": GPL2, "GPL-3.0-or-later": GPL3}
+    forms = [lambda t: t, lambda t: t.replace("\n", "\r\n"), lambda t: "# " + t.replace("\n", "\n# ") + "\nimport os\n",
+             lambda t: "/*\n * " + t.replace("\n", "\n * ") + "\n */\nint x;", lambda t: "dnl " + t.replace("\n", "\ndnl "),
+             lambda t: "A heading\n" + t.replace("\n\n", "\t").replace("\n", " ").replace("\t", "\n\n")]
+    rows = [(name, form(text)) for name, text in notices.items() for form in forms]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = {r.doc_id: r.licences for r in licences.scan_licences(docs).collect()}
+    assert found == {i: [name] for i, (name, _) in enumerate(rows)}
+
+
 def test_classifiers_learn_from_made_up_labels(spark, nothing):
     rng = random.Random(2)
     word = lambda: "".join(rng.choice("aeiounrst") for _ in range(6))
