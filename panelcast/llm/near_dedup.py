@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.components import linked_classes
-from panelcast.llm.tables import broadcast_if_small, copies_of_earlier, corpus_table, written
+from panelcast.llm.tables import broadcast_if_small, copies_of_earlier, corpus_table, row_key, written
 from panelcast.llm.words import Words, chunks, gram_hashes, mix, split_words
 
 SHINGLE = 5
@@ -182,7 +182,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """``id`` and ``class_id`` (the smallest id of the class) of every document that has a duplicate."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id IS NOT NULL")
     copies = copies_of_earlier(docs)
-    once = docs.join(broadcast_if_small(copies), F.col("doc_id") == F.col("copy_id"), "left_anti")
+    once = docs.join(broadcast_if_small(copies.select("copy_key")), row_key() == F.col("copy_key"), "left_anti")
     bands = once.mapInArrow(_bands, "band long, doc_id long")
     leaders = bands.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
     bands = written(bands.join(leaders, "band").select("band", "doc_id", "first"), "shared-bands")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.tables import broadcast_if_small, copies_of_earlier, corpus_table, written
+from panelcast.llm.tables import broadcast_if_small, copies_of_earlier, corpus_table, row_key, written
 from panelcast.llm.words import chunks, gram_hashes, slices, split_words, window_seeds
 
 WINDOW = 13
@@ -108,11 +108,11 @@ def _split(text: str) -> list[str]:
 def remove_passages(docs: DataFrame) -> DataFrame:
     """doc_id, n_words, n_removed and ``kept``, the words that stay, for every row. Rows without an id stay whole."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    copies = broadcast_if_small(copies_of_earlier(docs))
-    once = docs.filter("doc_id IS NOT NULL").join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti")
+    copies = broadcast_if_small(copies_of_earlier(docs).select("copy_key"))
+    once = docs.filter("doc_id IS NOT NULL").join(copies, row_key() == F.col("copy_key"), "left_anti")
     spans = broadcast_if_small(written(repeated_spans(once), "repeated-spans"), 100_000)
-    marked = (docs.join(copies, F.col("doc_id") == F.col("copy_id"), "left").join(spans, "doc_id", "left")
-              .select("doc_id", "text", "spans", F.col("copy_id").isNotNull().alias("copy")))
+    marked = (docs.join(copies, row_key() == F.col("copy_key"), "left").join(spans, "doc_id", "left")
+              .select("doc_id", "text", "spans", F.col("copy_key").isNotNull().alias("copy")))
     return marked.mapInArrow(_clean, CLEANED)
 
 

@@ -31,16 +31,22 @@ def broadcast_if_small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= most_rows else df
 
 
+def row_key() -> Column:
+    """A 64-bit hash of a document's id and text, which tells rows that share an id apart."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")))
+
+
 def copies_of_earlier(docs: DataFrame) -> DataFrame:
-    """``copy_id`` of every document whose text equals that of one with a smaller id, and that ``first_id``; written.
+    """``copy_key`` and ``copy_id`` of every row whose text equals that of a smaller id, and that ``first_id``; written.
 
     A text that a large share of the rows repeats is no burden: digests are grouped
     before they move, and the join back can be split.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("copy_id"),
+    texts = docs.select(row_key().alias("copy_key"), F.col("doc_id").cast("long").alias("copy_id"),
                         F.unhex(F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)).alias("digest"))
     first = texts.groupBy("digest").agg(F.min("copy_id").alias("first_id"), F.max("copy_id").alias("last_id")).filter("first_id < last_id")
-    return written(texts.join(first, "digest").filter("copy_id > first_id").select("copy_id", "first_id").groupBy("copy_id").agg(F.min("first_id").alias("first_id")), "copied-documents")
+    return written(texts.join(first, "digest").filter("copy_id > first_id").groupBy("copy_key")
+                   .agg(F.min("copy_id").alias("copy_id"), F.min("first_id").alias("first_id")), "copied-documents")
 
 
 def free_name(df: DataFrame, name: str) -> str:

@@ -94,6 +94,14 @@ def test_passages(docs, texts, nothing):
     assert passages.remove_passages(nothing).count() == 0
 
 
+def test_a_copy_does_not_hide_another_text_of_its_id(spark):
+    copied, own = (" ".join(f"{x}{i}" for i in range(60)) for x in "ab")
+    table = spark.createDataFrame([(1, copied), (5, copied), (5, own), (7, own + " end")], "doc_id long, text string")
+    kept = sorted((r.doc_id, r.kept) for r in passages.remove_passages(table).collect())
+    assert kept == [(1, copied), (5, ""), (5, own), (7, "end")]
+    assert {r.doc_id: r.class_id for r in near_dedup.duplicate_classes(table).collect()} == {1: 1, 5: 1, 7: 1}
+
+
 def test_contamination(spark, docs, texts, nothing):
     items = {1: " ".join(texts[5].split()[10:40]), 2: "One", 3: None, 4: "", 5: " ".join(texts[12].split()[100:107])}
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
