@@ -118,7 +118,7 @@ AGGREGATE_FEATURES = {
 
 def aggregate_lookup(requests: DataFrame, stats: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """The eight series, store, department and global means and medians per request row."""
-    return attach_levels(requests, stats, AGGREGATE_FEATURES, spec)
+    return attach_levels(requests, stats, AGGREGATE_FEATURES, spec, spec.groups)
 
 
 def approx_quartiles(history: DataFrame, group: str, spec: PanelSpec = DEFAULT_SPEC,

@@ -60,6 +60,13 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/panelcast/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as Parquet below the shared work folder and read back from there."""
+    path = new_output_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the reliable checkpoint folder and drop its lineage.
 
@@ -73,4 +80,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
-

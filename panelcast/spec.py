@@ -50,5 +50,10 @@ class PanelSpec:
     def series_time(self) -> tuple[str, ...]:
         return (*self.keys, self.time)
 
+    @property
+    def groups(self) -> tuple[str, ...]:
+        """Keys other than store and department, such as a fold: panels that share no statistics."""
+        return tuple(k for k in self.keys if k not in (self.store, self.dept))
+
 
 DEFAULT_SPEC = PanelSpec()

@@ -16,6 +16,7 @@ from panelcast.models.window_linear import WindowLinearModel, moving_average
 from panelcast.operators.diagnostics import adf_stationarity, autocorrelation, durbin_levinson, \
     partial_autocorrelation
 from panelcast.operators.lags import add_row_lags
+from panelcast.spec import PanelSpec
 
 D0 = dt.date(2015, 1, 2)
 SCHEMA = "Store bigint, Dept int, Date date, Weekly_Sales double, IsHoliday boolean"
@@ -189,7 +190,7 @@ def test_tree_forecaster_save_load_and_guards(spark):
     feats, dim = _side_tables(spark, [1, 2])
     cut = D0 + dt.timedelta(days=7 * 95)
     train, valid = h.filter(F.col("Date") < cut), h.filter(F.col("Date") >= cut)
-    model = GlobalTreeForecaster("tree", lags=(1, 2, 52), windows=(4,)).fit(train, feats, dim)
+    model = GlobalTreeForecaster("tree", lags=(1, 2, 52), windows=(4,), spec=PanelSpec(holiday_weight=3.0)).fit(train, feats, dim)
     req = valid.select("Store", "Dept", "Date", "IsHoliday")
     before = {(r.Store, r.Dept, r.Date): r.forecast for r in model.predict(req).collect()}
     path = tempfile.mkdtemp(prefix="panelcast-model-") + "/tree"
@@ -197,6 +198,9 @@ def test_tree_forecaster_save_load_and_guards(spark):
     loaded = GlobalTreeForecaster.load(spark, path)
     after = {(r.Store, r.Dept, r.Date): r.forecast for r in loaded.predict(req).collect()}
     assert before == after and len(before) == valid.count()
+    assert loaded.spec == model.spec and loaded.spec.holiday_weight == 3.0
+    again = GlobalTreeForecaster("tree", lags=(1, 2, 52), windows=(4,), spec=model.spec).fit(train, feats, dim)
+    assert {(r.Store, r.Dept, r.Date): r.forecast for r in again.predict(req).collect()} == before
     assert all(v is not None and v >= 0 for v in before.values())
     with pytest.raises(ValueError):
         GlobalTreeForecaster("tree").fit(train.drop("Weekly_Sales"), feats, dim)

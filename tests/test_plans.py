@@ -33,6 +33,8 @@ def _plan(df) -> str:
 def test_no_python_and_partitioned_windows(spark, sf_small, name):
     plan = _plan(JOBS[name](spark, sf_small))
     assert not re.search(r"EvalPython|PythonUDF|FlatMapGroupsInPandas|MapInPandas", plan)
+    if name in ("base_feature_table", "light_feature_table"):
+        assert "ExistingRDD" not in plan
     for line in plan.splitlines():
         if re.match(r"^\(\d+\) Window\b", line.strip()):
             continue
