@@ -50,6 +50,29 @@ def store_type_ordinal(type_col: Column | str) -> Column:
     return F.coalesce(F.try_element_at(mapping, _c(type_col)), F.lit(-1)).cast("int")
 
 
-def parse_date(text: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
-    """A date parsed from text; malformed input fails the query (ANSI mode) instead of becoming null."""
-    return F.to_date(_c(text), fmt)
+def _parsed(text: Column, value: Column, kind: str) -> Column:
+    message = F.concat(F.lit(f"unreadable {kind}: "), F.coalesce(F.concat(F.lit("'"), text, F.lit("'")), F.lit("nothing")))
+    return F.when(value.isNull(), F.raise_error(message)).otherwise(value)
+
+
+def parse_date(text: Column | str) -> Column:
+    """A date from yyyy-MM-dd; anything else, missing text and days that no calendar has included, stops the query."""
+    text = _c(text)
+    return _parsed(text, F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}\z"), text.try_cast("date")), "date")
+
+
+def parse_timestamp(text: Column | str) -> Column:
+    """A timestamp without time zone, microseconds kept; unreadable or missing text stops the query."""
+    return _parsed(_c(text), _c(text).try_cast("timestamp_ntz"), "timestamp")
+
+
+def parse_number(text: Column | str, kind: str, missing: str = "NA") -> Column:
+    """A number, null where the text is ``missing``; other text that is no number stops the query."""
+    text = _c(text)
+    return F.when(text == missing, F.lit(None).cast(kind)).otherwise(_parsed(text, text.try_cast(kind), "number"))
+
+
+def parse_flag(text: Column | str) -> Column:
+    """true or false; anything else stops the query."""
+    text = _c(text)
+    return _parsed(text, F.when(text == "true", True).when(text == "false", False), "flag")

@@ -12,7 +12,7 @@ single key can hold more than its own few versions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.spec import DEFAULT_SPEC, PanelSpec
@@ -89,3 +89,21 @@ def merge_deliveries(stored: DataFrame, batch: DataFrame, spec: PanelSpec = DEFA
         .otherwise("inserted").alias("action"),
     )
     return out.filter(F.col(spec.target).isNotNull())
+
+
+def history_gaps(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC, loaded_at: str = LOADED_AT) -> DataFrame:
+    """Runs of missing periods inside each series: keys, gap_start, gap_end, weeks and unusable_weeks.
+
+    A period counts as unusable if it was delivered but its latest value is missing; the
+    others were never delivered. Each such delivery follows the last usable period before
+    it, so one pass over a series in time order finds both.
+    """
+    latest = latest_versions(raw, spec, loaded_at)
+    usable = F.col(spec.target).isNotNull()
+    in_order = Window.partitionBy(*spec.keys).orderBy(spec.time)
+    runs = (latest.withColumn("run", F.count_if(usable).over(in_order)).groupBy(*spec.keys, "run")
+            .agg(F.min(F.when(usable, F.col(spec.time))).alias("before"), F.count_if(~usable).cast("int").alias("unusable_weeks"))
+            .withColumn("after", F.lead("before").over(Window.partitionBy(*spec.keys).orderBy("run"))))
+    step = spec.step_days
+    return (runs.withColumn("weeks", (F.datediff("after", "before") / step - 1).cast("int")).filter("run > 0 AND weeks > 0")
+            .select(*spec.keys, F.date_add("before", step).alias("gap_start"), F.date_sub("after", step).alias("gap_end"), "weeks", "unusable_weeks"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelcast.operators.quantiles import exact_quantiles
 from panelcast.spec import DEFAULT_SPEC, PanelSpec
 
 
@@ -24,20 +25,18 @@ def _unpivot_rows(row_df: DataFrame, names: list[str], fields: list[str]) -> Dat
 def describe_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     """count, mean, sample std, min, exact interpolated quartiles and max per column.
 
-    Every statistic of every column is one pass of a single aggregate.
+    Quartiles are read from values sorted across all tasks; the rest is one aggregate.
     """
     aggs = []
     for c in columns:
         x = F.col(c).cast("double")
-        q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
         aggs += [F.count(x).cast("bigint").alias(f"{c}__count"), F.avg(x).alias(f"{c}__mean"),
-                 F.stddev_samp(x).alias(f"{c}__std"), F.min(x).alias(f"{c}__min"),
-                 q.alias(f"{c}__q"), F.max(x).alias(f"{c}__max")]
-    row = df.agg(*aggs)
-    for c in columns:
-        row = row.withColumns({f"{c}__q25": F.col(f"{c}__q")[0], f"{c}__q50": F.col(f"{c}__q")[1],
-                               f"{c}__q75": F.col(f"{c}__q")[2]})
-    return _unpivot_rows(row, columns, ["count", "mean", "std", "min", "q25", "q50", "q75", "max"])
+                 F.stddev_samp(x).alias(f"{c}__std"), F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max")]
+    rows = _unpivot_rows(df.agg(*aggs), columns, ["count", "mean", "std", "min", "max"])
+    at = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+    quartiles = exact_quantiles(df, columns, tuple(at.values())).groupBy("column").agg(
+        *[F.max(F.when(F.col("quantile") == q, F.col("value"))).alias(name) for name, q in at.items()])
+    return rows.join(quartiles, "column", "left").select("column", "count", "mean", "std", "min", *at, "max")
 
 
 def null_census(df: DataFrame) -> DataFrame:

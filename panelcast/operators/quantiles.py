@@ -21,9 +21,11 @@ stated guarantee), the group's median is null and ``exact_median_by`` raises.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.session import stored
+
 DEFAULT_ACCURACY = 10_000
 
 
@@ -102,3 +104,31 @@ def exact_median_columns(df: DataFrame, columns: list[str], keys: list[str] | No
         return wide
     # Exactly one row, even when every column is empty.
     return df.sparkSession.range(1).join(wide, F.lit(True), "left").drop("id")
+
+
+def exact_quantiles(df: DataFrame, columns: list[str], quantiles: tuple[float, ...]) -> DataFrame:
+    """Exact interpolated quantiles of whole columns, nulls skipped: column, quantile, value.
+
+    The distinct values with their counts are dealt to ranges, so they are sorted across
+    all tasks. The counts of each range, one row each, tell which range holds the wanted
+    ranks; only those few ranges are then read in order.
+    """
+    spark = df.sparkSession
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])
+    counts = df.select(F.inline(pairs)).filter("value IS NOT NULL").groupBy("column", "value").agg(F.count("*").alias("n"))
+    sorted_counts = stored(counts.repartitionByRange("column", "value").withColumn("range", F.spark_partition_id()), "value-counts")
+    ranges = Window.partitionBy("column").orderBy("range")
+    totals = sorted_counts.groupBy("column", "range").agg(F.sum("n").alias("rows")).withColumns({
+        "upto": F.sum("rows").over(ranges), "total": F.sum("rows").over(Window.partitionBy("column"))})
+    place = (F.col("total") - 1) * F.col("quantile")
+    wanted = spark.createDataFrame([(float(q),) for q in quantiles], "quantile double")
+    wanted = (totals.join(F.broadcast(wanted), F.lit(True))
+              .select("*", F.explode(F.array_distinct(F.array(F.floor(place), F.ceil(place)))).alias("rank"), (place - F.floor(place)).alias("part"))
+              .filter("rank < upto AND rank >= upto - rows")
+              .select("column", "range", "quantile", "rank", "part", (F.col("rank") - F.col("upto") + F.col("rows")).alias("offset")))
+    in_range = Window.partitionBy("column", "range").orderBy("value")
+    read = (sorted_counts.join(F.broadcast(wanted.select("column", "range").distinct()), ["column", "range"])
+            .withColumn("seen", F.sum("n").over(in_range)))
+    hits = read.join(F.broadcast(wanted), ["column", "range"]).filter("offset < seen AND offset >= seen - n")
+    return hits.groupBy("column", "quantile").agg(
+        (F.min_by("value", "rank") * (1 - F.first("part")) + F.max_by("value", "rank") * F.first("part")).alias("value"))

@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.history import history_columns, merge_deliveries, resolve_history
+from panelcast.operators.history import history_columns, history_gaps as _gaps, merge_deliveries, resolve_history
 from panelcast.session import new_output_dir
-from panelcast.sources.tables import load_tables, read_csv_table, read_table, table_census, write_table
+from panelcast.sources.tables import load_tables, read_csv_table, read_sales_text, read_table, table_census, write_table
 from panelcast.sources.validation import raw_input_report
 from panelcast.spec import DEFAULT_SPEC
 
@@ -21,13 +21,28 @@ def load_table_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_history_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the feed, write the history and the quarantine, and return the written history."""
-    kept, quarantine = resolve_history(read_table(spark, data_dir, "weekly_sales"))
+    return write_resolved(read_table(spark, data_dir, "weekly_sales"))
+
+
+def sales_text_ingest(spark: SparkSession, path: str) -> DataFrame:
+    """Load a feed delivered as text, resolve it and write it as :func:`sales_history_resolved` does."""
+    return write_resolved(read_sales_text(spark, path))
+
+
+def write_resolved(feed: DataFrame) -> DataFrame:
+    spark = feed.sparkSession
+    kept, quarantine = resolve_history(feed)
     out = new_output_dir(spark, "sales_history")
     write_table(kept, f"{out}/history")
     write_table(quarantine, f"{out}/quarantine")
     return history_columns(spark.read.parquet(f"{out}/history"))
 
 
+def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of weeks missing inside a series, with the weeks that came without a usable value."""
+    return _gaps(read_table(spark, data_dir, "weekly_sales"))
+
+
 def sales_upsert_merge(spark: SparkSession, data_dir: str,
                        split_at: dt.datetime = dt.datetime(2021, 6, 1)) -> DataFrame:
     """Store the history of deliveries before ``split_at``, then upsert the later ones into it."""

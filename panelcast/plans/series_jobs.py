@@ -75,13 +75,11 @@ def to_long_format(df: DataFrame, extra=("IsHoliday",)) -> DataFrame:
 
 
 def _long(spark, data_dir):
-    lf = light_features(common.history(spark, data_dir), common.covariates(spark, data_dir),
-                        common.stores(spark, data_dir))
-    return to_long_format(lf)
+    return to_long_format(common.history(spark, data_dir))
 
 
 def long_format(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The light feature table as unique_id, ds, y and holiday flag."""
+    """The history as unique_id, ds, y and holiday flag; feature tables keep the same rows."""
     return _long(spark, data_dir)
 
 

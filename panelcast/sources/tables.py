@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelcast.functions.columns import parse_date, parse_flag, parse_number, parse_timestamp
+
 _D = T.DoubleType()
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -74,6 +76,20 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
             .option("nullValue", "NA").option("nanValue", "NaN").csv(path))
 
 
+def read_sales_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read a sales feed delivered as comma-separated text under a header.
+
+    Dates are yyyy-MM-dd, load times carry microseconds and no time zone, missing sales are
+    NA. A line or value that cannot be read stops the job instead of becoming null.
+    """
+    schema = SCHEMAS["weekly_sales"]
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    parse = {T.DateType: parse_date, T.TimestampNTZType: parse_timestamp, T.BooleanType: parse_flag}
+    lines = spark.read.schema(text).option("header", True).option("enforceSchema", False).option("mode", "FAILFAST").csv(path)
+    return lines.select(*[(parse[type(f.dataType)](f.name) if type(f.dataType) in parse else parse_number(f.name, f.dataType.simpleString()))
+                          .alias(f.name) for f in schema.fields])
+
+
 def load_tables(spark: SparkSession, data_dir: str,
                 names: tuple[str, ...] = TABLE_NAMES) -> dict[str, DataFrame]:
     """Read every named table; raise one error listing all that are absent."""
