@@ -12,7 +12,7 @@ from panelcast.models.global_trees import GlobalTreeForecaster
 from panelcast.models.recursive import recursive_forecast
 from panelcast.models.seasonal_naive import SeasonalNaiveForecaster
 from panelcast.models.series_models import decomposition_fit_forecast, sarima_fit_forecast
-from panelcast.models.window_linear import WindowLinearModel, moving_average
+from panelcast.models.window_linear import WindowLinearModel, design, moving_average
 from panelcast.operators.diagnostics import adf_stationarity, autocorrelation, durbin_levinson, \
     partial_autocorrelation
 from panelcast.operators.lags import add_row_lags
@@ -113,6 +113,40 @@ def test_window_model_beats_context_mean(spark):
     assert np.allclose(again.predict_array(ctx), model.predict_array(ctx))
 
 
+def test_window_model_uses_windows_with_few_targets(spark):
+    """Every step is fitted on the windows that reach it, short series included."""
+    rng = np.random.default_rng(8)
+    series = {(1, 1): rng.normal(100, 20, 75), (1, 2): rng.normal(50, 5, 60), (2, 1): rng.normal(10, 1, 52)}
+    model = WindowLinearModel(52, 39, passes=1).fit(_panel(spark, series))
+    contexts, targets = [], []
+    for values in series.values():
+        for start in range(len(values) - 52):
+            contexts.append(values[start:start + 52])
+            targets.append(np.append(values[start + 52:start + 91], [np.nan] * 39)[:39])
+    contexts, targets = np.array(contexts), np.array(targets)
+    assert model.windows_ == len(contexts) == 31
+    center, spread = contexts.mean(axis=1)[:, None], contexts.std(axis=1)[:, None]
+    x, y = design((contexts - center) / spread), (targets - center) / spread
+    penalty = np.diag([1.0] * 104 + [0.0])
+    for step in (0, 7, 22):
+        used = ~np.isnan(y[:, step])
+        assert 0 < used.sum() == sum(max(len(v) - 52 - step, 0) for v in series.values())
+        want = np.linalg.solve(x[used].T @ x[used] + penalty, x[used].T @ y[used, step])
+        assert model.weights_[:, step] == pytest.approx(want, abs=1e-8)
+    without = WindowLinearModel(52, 39, passes=1).fit(_panel(spark, {(1, 1): series[1, 1]}))
+    assert np.abs(without.weights_ - model.weights_).max() > 1e-3
+
+
+def test_window_model_minimises_absolute_error(spark):
+    """One wild value in twenty hardly moves the forecasts of a steady pattern."""
+    rng = np.random.default_rng(9)
+    clean = {(s, 1): 100 + 30 * np.sin(2 * np.pi * (np.arange(140) + 4 * s) / 13) for s in range(8)}
+    wild = {k: np.where(rng.random(140) < 0.05, v * 3, v) for k, v in clean.items()}
+    robust, squares = (WindowLinearModel(52, 39, passes=n).fit(_panel(spark, wild)) for n in (5, 1))
+    errors = [np.mean([np.abs(m.predict_array(v[None, :52])[0] - v[52:91]).mean() for v in clean.values()]) for m in (robust, squares)]
+    assert errors[0] < 0.8 * errors[1]
+
+
 def _brute_recursive(history, requests, lags, window, score):
     """Plain-Python recursion: one series at a time, one date at a time."""
     out = {}
