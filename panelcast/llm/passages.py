@@ -67,12 +67,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     ``docs`` must hold each text once; ids must not be null.
     """
     seeds = docs.select("doc_id", "text").mapInArrow(_seeds, "seed long, doc_id long, at int")
-    shared = (seeds.groupBy("seed").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .filter("first < last").select("seed"))
-    places = written(seeds.join(shared, "seed").groupBy("doc_id").agg(F.collect_set("at").alias("shared")), "shared-seeds")
-    near = docs.select("doc_id", "text").join(broadcast_if_small(places, 100_000), "doc_id")
+    # Written before it is joined, so that Spark can split the rows of a very common seed or window.
+    shared = written(seeds.groupBy("seed").agg(F.count("*").alias("n")).filter("n > 1").select("seed"), "common-seeds")
+    places = seeds.join(broadcast_if_small(shared), "seed").groupBy("doc_id").agg(F.collect_set("at").alias("shared"))
+    near = docs.select("doc_id", "text").join(written(places, "shared-seeds").hint("merge"), "doc_id")
     windows = written(near.mapInArrow(_windows, "window long, doc_id long, at int"), "shared-windows")
     owners = windows.groupBy("window").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).filter("owner < last")
+    owners = broadcast_if_small(written(owners.select("window", "owner"), "window-owners"))
     hits = windows.join(owners, "window").filter("doc_id > owner").groupBy("doc_id").agg(F.array_sort(F.collect_set("at")).alias("at"))
     first = F.filter("at", lambda x, i: (i == 0) | (x > F.get("at", i - 1) + WINDOW))
     last = F.filter("at", lambda x, i: (i == F.size("at") - 1) | (F.get("at", i + 1) > x + WINDOW))
@@ -110,7 +111,8 @@ def remove_passages(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     copies = broadcast_if_small(copies_of_earlier(docs).select("copy_key"))
     once = docs.filter("doc_id IS NOT NULL").join(copies, row_key() == F.col("copy_key"), "left_anti")
-    spans = broadcast_if_small(written(repeated_spans(once), "repeated-spans"), 100_000)
+    # Places and spans are as long as the texts they belong to, so they are never broadcast.
+    spans = written(repeated_spans(once), "repeated-spans").hint("merge")
     marked = (docs.join(copies, row_key() == F.col("copy_key"), "left").join(spans, "doc_id", "left")
               .select("doc_id", "text", "spans", F.col("copy_key").isNotNull().alias("copy")))
     return marked.mapInArrow(_clean, CLEANED)
