@@ -67,13 +67,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     ``docs`` must hold each text once; ids must not be null.
     """
     seeds = docs.select("doc_id", "text").mapInArrow(_seeds, "seed long, doc_id long, at int")
-    # Written before it is joined, so that Spark can split the rows of a very common seed or window.
+    # Common seeds and windows grow with the corpus, so they are joined by merging at every size.
+    # They are written before, so that Spark can split the rows of a very common one.
     shared = written(seeds.groupBy("seed").agg(F.count("*").alias("n")).filter("n > 1").select("seed"), "common-seeds")
-    places = seeds.join(broadcast_if_small(shared), "seed").groupBy("doc_id").agg(F.collect_set("at").alias("shared"))
+    places = seeds.join(shared.hint("merge"), "seed").groupBy("doc_id").agg(F.collect_set("at").alias("shared"))
     near = docs.select("doc_id", "text").join(written(places, "shared-seeds").hint("merge"), "doc_id")
     windows = written(near.mapInArrow(_windows, "window long, doc_id long, at int"), "shared-windows")
     owners = windows.groupBy("window").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).filter("owner < last")
-    owners = broadcast_if_small(written(owners.select("window", "owner"), "window-owners"))
+    owners = written(owners.select("window", "owner"), "window-owners").hint("merge")
     hits = windows.join(owners, "window").filter("doc_id > owner").groupBy("doc_id").agg(F.array_sort(F.collect_set("at")).alias("at"))
     first = F.filter("at", lambda x, i: (i == 0) | (x > F.get("at", i - 1) + WINDOW))
     last = F.filter("at", lambda x, i: (i == F.size("at") - 1) | (F.get("at", i + 1) > x + WINDOW))
