@@ -6,7 +6,8 @@ It may run over line breaks with the comment marks after them, and over colons a
 semicolons, but not over a blank line or a full stop. What remains of a document is the
 sequence of the identifiers found, in reading order. Ordered
 rules name a licence for each known sequence; a rule takes its identifiers out of
-the sequence, so a short notice inside a longer one is not reported again.
+the sequence, so a short notice inside a longer one is not reported again. Rights
+reserved in a sentence of their own make a text proprietary if it names no licence.
 
 The scan is a projection: no row leaves its partition. Missing and empty texts have
 no licences.
@@ -59,7 +60,35 @@ SENTENCES = {
     "this work is licensed under a creative commons attribution sharealike 4 0 international license": "cc-by-sa4-licensed",
     "this work is licensed under a creative commons attribution noncommercial 4 0 international license": "cc-by-nc4-licensed",
     "all rights reserved": "all-rights-reserved",
+    "proprietary and confidential": "proprietary",
+    "unauthorized copying of this file via any medium is strictly prohibited": "proprietary",
+    "unauthorized copying of this file via any medium is strictly prohibited proprietary and confidential": "proprietary",
+    "gnu general public license version 3 29 june 2007": "gpl3-text",
+    "gnu general public license version 2 june 1991": "gpl2-text",
+    "gnu lesser general public license version 3 29 june 2007": "lgpl3-text",
+    "gnu lesser general public license version 2 1 february 1999": "lgpl21-text",
+    "gnu affero general public license version 3 19 november 2007": "agpl3-text",
+    "apache license version 2 0 january 2004": "apache2-text",
+    "mozilla public license version 2 0": "mpl2-text",
+    "this source code form is subject to the terms of the mozilla public license v": "mpl2-licensed",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"
+    " provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
 }
+#: The "or later" headers of the other GNU licences, by kind and version.
+SENTENCES |= {
+    f"this {work} is free software you can redistribute it and or modify it under the terms of the gnu {kind} general public"
+    f" license as published by the free software foundation either version {version} of the license or at your option any"
+    " later version": name
+    for work in ("program", "library")
+    for kind, version, name in (("lesser", "2 1", "lgpl21-later"), ("lesser", "3", "lgpl3-later"), ("affero", "3", "agpl3-later"))}
+#: Pointers from a read-me file to the licence beside it.
+SENTENCES |= {f"{start}licensed under the {name} license see the license file{end}": f"{key}"
+              for start in ("", "this project is ") for end in ("", " for details", " for more information")
+              for name, key in (("mit", "mit-released"), ("apache 2 0", "apache2-licensed"))}
+#: Licences that source files name by an SPDX line.
+SPDX = ["MIT", "ISC", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only",
+        "GPL-3.0-or-later", "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "AGPL-3.0-only", "AGPL-3.0-or-later"]
+SENTENCES |= {"spdx license identifier " + name.lower().replace("-", " ").replace(".", " "): f"spdx-{name}" for name in SPDX}
 
 #: Licence of each sequence of sentences; longer sequences come first.
 RULES = [
@@ -78,9 +107,24 @@ RULES = [
     ("CC-BY-NC-4.0", ("cc-by-nc4-licensed",)),
     ("CC-BY-4.0", ("cc-by4-licensed",)),
     ("CC-BY-SA-4.0", ("cc-by-sa4-licensed",)),
-    ("Proprietary", ("all-rights-reserved",)),
+    ("LGPL-2.1-or-later", ("lgpl21-later",)),
+    ("LGPL-3.0-or-later", ("lgpl3-later",)),
+    ("AGPL-3.0-or-later", ("agpl3-later",)),
+    ("GPL-3.0-only", ("gpl3-text",)),
+    ("GPL-2.0-only", ("gpl2-text",)),
+    ("LGPL-3.0-only", ("lgpl3-text",)),
+    ("LGPL-2.1-only", ("lgpl21-text",)),
+    ("AGPL-3.0-only", ("agpl3-text",)),
+    ("Apache-2.0", ("apache2-text",)),
+    ("MPL-2.0", ("mpl2-licensed",)),
+    ("MPL-2.0", ("mpl2-text",)),
+    ("ISC", ("isc-grant",)),
+    *((name, (f"spdx-{name}",)) for name in SPDX),
+    ("Proprietary", ("proprietary",)),
 ]
 
+#: A line that names the owner; the rights it reserves stand above open licences and below any web page.
+OWNER = r"(?:copyright|\(c\)|©)[^\n]*?all rights reserved"
 #: Where no sentence goes on, marked H: a stop before white space, and a line break before a line without words.
 SENTENCE_END = r"[.!?](?=\s)|\n(?=[^a-z0-9\n]*\n)"
 #: Where one may end or go on, marked S: a colon or semicolon, and a line start with its comment mark or list letter.
@@ -90,7 +134,8 @@ PART_END = r"[:;](?=\s)|(?:^|\n)[^a-z0-9\nH]*+(?:(?:dnl|rem|[a-z0-9]\))\s)?"
 def licence_sentences(text: Column, sentences: dict[str, str]) -> Column:
     """Identifiers of the known sentences in a text, in reading order."""
     known = F.create_map(*(F.lit(x) for pair in sentences.items() for x in pair))
-    marked = F.regexp_replace(F.regexp_replace(F.lower(text), SENTENCE_END, "H"), PART_END, "S")
+    marked = F.regexp_replace(F.lower(text), OWNER, "")
+    marked = F.regexp_replace(F.regexp_replace(marked, SENTENCE_END, "H"), PART_END, "S")
     longest_first = sorted(sentences, key=len, reverse=True)
     any_known = "|".join("[^a-z0-9H]++".join(s.split()) for s in longest_first)
     found = F.regexp_extract_all(marked, F.lit(rf"[HS][^a-z0-9HS]*+({any_known})(?=[^a-z0-9HS]*+(?:[HS]|\z))"), F.lit(1))
@@ -112,6 +157,8 @@ def scan_licences(docs: DataFrame, sentences: dict[str, str] | None = None,
         F.struct(F.replace(at["left"], rule["ids"], F.lit("|")).alias("left"),
                  F.array_append(at["licences"], rule["name"]).alias("licences"))).otherwise(at)
     licences = F.aggregate(rules, start, apply)["licences"]
+    reserved = (F.size(licences) == 0) & F.array_contains("sentences", "all-rights-reserved")
+    licences = F.when(reserved, F.array(F.lit("Proprietary"))).otherwise(licences)
     return found.select("doc_id", F.when(F.size("sentences") > 0, F.array_sort(F.array_distinct(licences)))
                         .otherwise(F.array().cast("array<string>")).alias("licences"), "sentences")
 
