@@ -7,8 +7,10 @@ probabilities of three documents at a time along a direction that changes neithe
 the expected words nor the expected number of documents, until one of them is 0
 or 1. That runs in blocks of bounded size. What stays undecided, two documents a
 block at most, goes on to the next pass in fewer blocks, until a source has one
-block. There the last undecided documents and a dozen others are set together so
-that the source comes nearest to its target.
+block. There the largest documents, which few others could make up for at the end,
+are decided first, and the rest is aimed at the words still wanted. The last undecided
+documents and a dozen others are set together so that the source comes nearest to
+its target.
 
 Choices depend on ids and sizes alone: reruns agree. Missing and blank texts have size 0
 and are never taken; a missing source is a source of its own.
@@ -57,13 +59,43 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
                     F.least(F.col("most").cast("double"), F.col("level") * F.col("weight")).alias("target")))
 
 
+def _decide_largest(sizes: np.ndarray, chances: np.ndarray, number: int, draw) -> np.ndarray:
+    """Decide the first ``number`` documents by their chances, where the others can still make up for it.
+
+    After each one the chances of the others move towards 0 or 1, all in the same proportion,
+    so that the expected words stay what they were.
+    """
+    out = chances.copy()
+    wanted = sizes @ out
+    for i in range(number):
+        rest, total = out[i + 1:], sizes[i + 1:].sum()
+        ends = (1.0, 0.0) if draw() < out[i] else (0.0, 1.0)
+        missed = lambda end: max(end * sizes[i] - wanted, wanted - end * sizes[i] - total, 0)
+        out[i] = min(ends, key=missed)
+        wanted = min(max(wanted - out[i] * sizes[i], 0), total)
+        now = sizes[i + 1:] @ rest
+        if wanted > now:
+            rest += (1 - rest) * (wanted - now) / (total - now)
+        elif now:
+            rest *= wanted / now
+    return out
+
+
 def _settle(sizes: list[int], chances: list[float], seed: int, last: bool) -> list[float]:
-    """Cube flight over one block; with ``last`` also the landing.
+    """Cube flight over one block, largest documents first; with ``last`` also the landing.
 
     The landing sets the two documents that the flight leaves together with a few of
     all lengths that stay out of it, choosing the combination nearest to the target.
     """
     draw = random.Random(seed).random
+    if last and len(sizes) > LANDING_ROWS:
+        number = min(LANDING_ROWS, len(sizes) - LANDING_ROWS)
+        chances = _decide_largest(np.array(sizes, float), np.array(chances, float), number, draw).tolist()
+        return chances[:number] + _fly(sizes[number:], chances[number:], draw, last)
+    return _fly(sizes, chances, draw, last)
+
+
+def _fly(sizes: list[int], chances: list[float], draw, last: bool) -> list[float]:
     out, active = list(chances), []
     kept_back = set(range(0, len(sizes), -(-len(sizes) // LANDING_ROWS))) if last else set()
     for unit in (i for i in range(len(sizes)) if i not in kept_back):

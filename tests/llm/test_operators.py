@@ -275,3 +275,42 @@ def test_language_model_scores_do_not_depend_on_slices(spark, monkeypatch):
     for i, r in whole.items():
         assert (sliced[i].n_tokens, sliced[i].n_known) == (r.n_tokens, r.n_known) == (2002, 2001 + (i > 9))
         assert (sliced[i].score, sliced[i].base_score) == pytest.approx((r.score, r.base_score))
+
+
+APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at"""
+
+
+def test_reserved_rights_beside_a_licence(spark):
+    """The notices name made-up owners."""
+    texts = {"apache": ("# Copyright 2019 Example. All rights reserved.\n#\n# " + APACHE_HEADER.replace("\n", "\n# "), ["Apache-2.0"]),
+             "mit": ("MIT License\n\nCopyright (c) 2019 Example. All rights reserved.\n\nReleased under the MIT License.", ["MIT"]),
+             "line": ("All rights reserved.\n" + APACHE_HEADER, ["Apache-2.0"]), "alone": ("A story.\nAll rights reserved.", ["Proprietary"]),
+             "footer": ("News of the day.\n© 2019 Example Media. All rights reserved.", []),
+             "readme": ("## License\n\nLicensed under the MIT License - see the LICENSE file for details.", ["MIT"]),
+             "spdx": ("// SPDX-License-Identifier: LGPL-2.1-or-later\nint x;", ["LGPL-2.1-or-later"]),
+             "gpl": ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007", ["GPL-3.0-only"]),
+             "agpl": ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU Affero General Public License as\n"
+                      "published by the Free Software Foundation, either version 3 of the\nLicense, or (at your option) any later version.", ["AGPL-3.0-or-later"]),
+             "mpl": ("/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not", ["MPL-2.0"]),
+             "isc": ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\n"
+                     "copyright notice and this permission notice appear in all copies.\n", ["ISC"])}
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(texts.values())], "doc_id long, text string")
+    found = {r.doc_id: r.licences for r in licences.scan_licences(docs).collect()}
+    assert {name: found[i] for i, name in enumerate(texts)} == {name: want for name, (_, want) in texts.items()}
+
+
+@pytest.mark.parametrize("large", [1, 3])
+def test_mix_with_single_large_documents(spark, large):
+    """Few long documents among many short ones: each source still comes near its target."""
+    rows = [(i, "a " * (50_000 if i < large else 200), "x") for i in range(300 + large)] + [(1000 + i, "b " * (i % 700), "y") for i in range(900)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    found = mixing.mix_sources(table).groupBy("source").agg({"taken": "sum", "target": "max"}).collect()
+    for r in found:
+        assert abs(r["sum(taken)"] - r["max(target)"]) <= 200
+
+
+def test_mix_of_a_whole_corpus(spark, sf_mid):
+    for r in mixing.source_mix(spark, sf_mid).groupBy("source").agg({"taken": "sum", "target": "max"}).collect():
+        assert r["sum(taken)"] == pytest.approx(r["max(target)"], rel=1e-3, abs=5)
