@@ -50,8 +50,11 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """How many words the training mix takes from each document that is left."""
-    return mix_sources(docs)
+    """The documents of the training mix, with ``repeats``: how often it takes each. Rows that share an id get the most of any."""
+    repeats, mixed = free_name(docs, "repeats"), free_name(docs, "mixed_id")
+    mix = (mix_sources(docs).filter("taken > 0").groupBy(F.col("doc_id").alias(mixed))
+           .agg(F.max(F.col("taken") / F.col("size")).cast("int").alias(repeats)))
+    return docs.join(broadcast_if_small(written(mix, "document-repeats")), F.col("doc_id").eqNullSafe(F.col(mixed))).drop(mixed)
 
 
 STAGES = [
@@ -64,7 +67,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of ``sf_dir``; returns the mix."""
+    """All stages over the documents of ``sf_dir``; returns the texts of the mix."""
     docs = corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = new_output_dir(spark, f"corpus-{name}")
