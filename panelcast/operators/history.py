@@ -62,13 +62,14 @@ def history_columns(history: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataF
 
 def merge_deliveries(stored: DataFrame, batch: DataFrame, spec: PanelSpec = DEFAULT_SPEC,
                      loaded_at: str = LOADED_AT) -> DataFrame:
-    """Upsert a batch of raw deliveries into a stored resolved history.
+    """Upsert a batch of raw deliveries into a stored history.
 
     ``stored`` holds keys, time, target, flag and ``loaded_at``; ``batch`` is
     raw feed rows. Per key the later ``loaded_at`` wins (a batch row wins
-    ties, so replaying a batch changes nothing); a winning missing target
-    removes the key. The result carries ``action``: kept (no batch row for
-    the key), updated (the key was stored) or inserted.
+    ties). A winning missing target withdraws the key: its row stays, without a
+    target, so that an older batch replayed later does not bring it back;
+    :func:`current_rows` leaves such rows out. The result carries ``action``: kept
+    (no batch row for the key), updated (the key had a value) or inserted.
     """
     keys = list(spec.series_time)
     incoming = latest_versions(batch, spec, loaded_at)
@@ -85,10 +86,15 @@ def merge_deliveries(stored: DataFrame, batch: DataFrame, spec: PanelSpec = DEFA
         *keys,
         *[F.when(batch_wins, F.col(f"b_{c}")).otherwise(F.col(f"s_{c}")).alias(c)
           for c in (spec.target, spec.holiday, loaded_at)],
-        F.when(~F.col("_in_b"), "kept").when(F.col("_in_s"), "updated")
+        F.when(~F.col("_in_b"), "kept").when(F.col(f"s_{spec.target}").isNotNull(), "updated")
         .otherwise("inserted").alias("action"),
     )
-    return out.filter(F.col(spec.target).isNotNull())
+    return out
+
+
+def current_rows(stored: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """The rows of a stored history that have not been withdrawn."""
+    return stored.filter(F.col(spec.target).isNotNull())
 
 
 def history_gaps(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC, loaded_at: str = LOADED_AT) -> DataFrame:

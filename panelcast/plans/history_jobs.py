@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.history import history_columns, history_gaps as _gaps, merge_deliveries, resolve_history
+from panelcast.operators.history import (current_rows, history_columns, history_gaps as _gaps, latest_versions,
+                                          merge_deliveries, resolve_history)
 from panelcast.session import new_output_dir
 from panelcast.sources.tables import load_tables, read_csv_table, read_sales_text, read_table, table_census, write_table
 from panelcast.sources.validation import raw_input_report
@@ -50,11 +51,10 @@ def sales_upsert_merge(spark: SparkSession, data_dir: str,
     split = F.lit(split_at.isoformat(sep=" ")).cast("timestamp_ntz")
     before, batch = raw.filter(F.col("loaded_at") < split), raw.filter(F.col("loaded_at") >= split)
     out = new_output_dir(spark, "sales_upsert")
-    stored, _ = resolve_history(before)
-    write_table(stored, f"{out}/stored")
+    write_table(latest_versions(before), f"{out}/stored")
     merged = merge_deliveries(spark.read.parquet(f"{out}/stored"), batch)
     write_table(merged, f"{out}/merged")
-    return spark.read.parquet(f"{out}/merged").select(
+    return current_rows(spark.read.parquet(f"{out}/merged")).select(
         *DEFAULT_SPEC.series_time, DEFAULT_SPEC.target, DEFAULT_SPEC.holiday, "action")
 
 

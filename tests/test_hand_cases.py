@@ -174,3 +174,19 @@ def test_parse_date_rejects_bad_text(spark):
     bad = spark.createDataFrame([("2012-02-31x",)], "d string").select(parse_date("d"))
     with pytest.raises(PySparkException):
         bad.collect()
+
+
+def test_replayed_batches_never_bring_back_withdrawn_weeks(spark):
+    """Deliveries made up for the test: a week is added, restated and withdrawn; then all batches come again."""
+    from panelcast.operators.history import current_rows, merge_deliveries
+    schema = "Store bigint, Dept int, Date date, Weekly_Sales double, IsHoliday boolean, loaded_at timestamp_ntz"
+    day, at = dt.date(2021, 3, 5), lambda hour: dt.datetime(2021, 3, 6, hour)
+    batches = [spark.createDataFrame([(1, 1, day, 5.0, False, at(1)), (1, 2, day, 7.0, False, at(1))], schema),
+               spark.createDataFrame([(1, 1, day, 6.0, False, at(2))], schema),
+               spark.createDataFrame([(1, 1, day, None, False, at(3)), (1, 3, day, float("nan"), False, at(3))], schema)]
+    stored = batches[0].filter("false")
+    for batch in [*batches, *batches]:
+        stored = merge_deliveries(stored, batch).drop("action")
+    assert [(r.Dept, r.Weekly_Sales) for r in current_rows(stored).collect()] == [(2, 7.0)]
+    back = merge_deliveries(stored, spark.createDataFrame([(1, 1, day, 9.0, True, at(4))], schema))
+    assert {(r.Dept, r.Weekly_Sales, r.action) for r in current_rows(back).collect()} == {(1, 9.0, "inserted"), (2, 7.0, "kept")}
