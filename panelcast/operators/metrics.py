@@ -80,13 +80,16 @@ def fold_summary(folds: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
         F.avg("mae").alias("cv_mae_mean"))
 
 
-def prediction_summary(forecasts: DataFrame, column: str) -> DataFrame:
-    """rows_predicted (nulls included) and min, max, mean of the non-null forecasts."""
+def prediction_summary_exprs(column: str) -> list[Column]:
+    """rows_predicted (nulls included) and min, max, mean of the non-null forecasts, as aggregates."""
     c = F.col(column)
-    return forecasts.agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows_predicted"),
-        F.min(c).alias("prediction_min"), F.max(c).alias("prediction_max"),
-        F.avg(c).alias("prediction_mean"))
+    return [F.count(F.lit(1)).cast("bigint").alias("rows_predicted"), F.min(c).alias("prediction_min"),
+            F.max(c).alias("prediction_max"), F.avg(c).alias("prediction_mean")]
+
+
+def prediction_summary(forecasts: DataFrame, column: str) -> DataFrame:
+    """The aggregates of :func:`prediction_summary_exprs` over a forecast table, in one row."""
+    return forecasts.agg(*prediction_summary_exprs(column))
 
 
 def model_comparison(results: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.models.seasonal_naive import SeasonalNaiveForecaster
+from panelcast.operators.metrics import prediction_summary
 from panelcast.plans import common, history_jobs, model_jobs
 from panelcast.sources.tables import read_table
 
@@ -25,6 +26,14 @@ def test_rejected_submission_writes_nothing(spark, sf_small, tmp_path):
     assert not os.path.exists(tmp_path / "out")
 
 
+def test_summary_is_counted_while_writing(spark, sf_small, tmp_path):
+    template = read_table(spark, sf_small, "submission_template")
+    model_jobs._validated_write(spark, template, template.withColumn("Weekly_Sales", F.length("Id") * 1.5), str(tmp_path / "out"))
+    written = spark.read.parquet(str(tmp_path / "out" / "forecast"))
+    found = spark.read.parquet(str(tmp_path / "out" / "prediction_summary"))
+    assert found.collect() == prediction_summary(written, "Weekly_Sales").select(*found.columns).collect()
+
+
 def test_history_job_reads_only_the_columns_and_dates_it_needs(spark, sf_small):
     plan = common.history(spark, sf_small).filter("Date >= date'2021-06-04'")._jdf.queryExecution().toString()
     assert "GreaterThanOrEqual(Date" in plan and "ExistingRDD" not in plan
