@@ -7,8 +7,8 @@ quantised count; the filter holds no pairs themselves. It consists of blocks tha
 filled where the counts are made, with at least eight bits for each entry.
 
 The filter holds every pair of the training texts, so it grows with them. To score texts,
-it is broadcast in slices of ``FILTER_BYTES`` at most. Each slice answers for the tokens
-whose pairs lie in it, and the sums of all slices are added for each text.
+each is read once: its tokens travel to the slice of the filter that holds their pairs, a
+slice being about ``FILTER_BYTES`` at most, and the sums of all slices are added for each text.
 
 The probability of a token after another is its pair count, smoothed with the token's
 own probability by a weight that grows with the count of the first one. The counts of
@@ -22,12 +22,11 @@ Missing texts are empty and consist of the end token.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +36,7 @@ from panelcast.llm.words import chunks, mix, split_words
 
 FREQUENT = 1_000_000
 FILTER_BYTES = 1 << 26
+LEAST_SLICES = 32
 BLOCK_BITS = 21
 ENTRY_BITS = 8
 TASK_BLOCKS = 16
@@ -83,17 +83,13 @@ def _bits(pair: np.ndarray, level: int) -> np.ndarray:
 class LogFrequencyFilter:
     """A slice of the filter; a pair belongs to the block that its hash names.
 
-    ``start`` and ``size`` are in bits and cover the blocks of all slices; ``start`` is -1 for those of others.
+    ``start`` and ``size`` are in bits and cover the blocks of all slices; only those of this slice are asked for.
     """
 
     data: np.ndarray
     start: np.ndarray
     size: np.ndarray
 
-    def holds(self, pair: np.ndarray) -> np.ndarray:
-        """Whether this slice answers for each pair."""
-        return self.start[(pair % np.uint64(len(self.start))).astype(np.int64)] >= 0
-
     def counts(self, pair: np.ndarray) -> np.ndarray:
         """Quantised counts, 0 where the first level is missing."""
         out, live, level = np.zeros(len(pair)), np.arange(len(pair)), 0
@@ -112,25 +108,26 @@ class LogFrequencyFilter:
 
 @dataclass
 class FrequentWords:
-    """Exact counts of frequent words, found by the leading bits of their hashes."""
+    """Exact counts of frequent words, found by the leading bits of their hashes; place -1 has count 0."""
 
     word: np.ndarray
     n: np.ndarray
 
     def __post_init__(self):
         order = np.argsort(self.word)
-        self.word, self.n = self.word[order], self.n[order]
+        self.word, self.n = np.append(self.word[order], np.uint64(0)), np.append(self.n[order], 0)
         self.shift = np.uint64(64 - max(1, len(order).bit_length()))
-        self.start = np.searchsorted(self.word >> self.shift, np.arange((1 << int(64 - int(self.shift))) + 1, dtype=np.uint64))
+        self.start = np.searchsorted(self.word[:-1] >> self.shift, np.arange((1 << int(64 - int(self.shift))) + 1, dtype=np.uint64))
 
-    def counts(self, token: np.ndarray) -> np.ndarray:
-        out, live = np.zeros(len(token), np.int64), np.arange(len(token))
+    def places(self, token: np.ndarray) -> np.ndarray:
+        """Where each token stands in ``word`` and ``n``, -1 for those that are not frequent."""
+        out, live = np.full(len(token), -1, np.int32), np.arange(len(token))
         at, end = (self.start[(token >> self.shift).astype(np.int64) + i] for i in (0, 1))
         while len(live):
             more = at[live] < end[live]
             live = live[more]
             same = self.word[at[live]] == token[live]
-            out[live[same]] = self.n[at[live[same]]]
+            out[live[same]] = at[live[same]]
             live = live[~same]
             at[live] += 1
         return out
@@ -146,20 +143,11 @@ class LanguageModel:
     total: int
     distinct: int
 
-    def slices(self) -> Iterator[LogFrequencyFilter]:
-        """The filter in runs of blocks that take ``FILTER_BYTES`` at most, or one block."""
-        first = 0
-        while first < len(self.sizes):
-            ends = np.cumsum(self.sizes[first:])
-            stop = first + max(1, int(np.searchsorted(ends, FILTER_BYTES, "right")))
-            start = np.full(len(self.sizes), -1)
-            start[first:stop] = 8 * (ends - self.sizes[first:])[:stop - first]
-            data = np.zeros(ends[stop - first - 1], np.uint8)
-            for row in self.blocks.filter(F.col("block").between(first, stop - 1)).toLocalIterator():
-                at = start[row.block] // 8
-                data[at:at + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
-            yield LogFrequencyFilter(data, start, 8 * self.sizes)
-            first = stop
+    def slices(self) -> np.ndarray:
+        """For each block the number of its slice."""
+        ends = np.cumsum(self.sizes)
+        most = max(1, min(FILTER_BYTES, int(ends[-1]) // LEAST_SLICES))
+        return np.unique((ends - self.sizes) // most, return_inverse=True)[1].astype(np.int32)
 
 
 def log_probability(pair: np.ndarray, own: np.ndarray, context: np.ndarray, total: int) -> np.ndarray:
@@ -222,59 +210,116 @@ def fit_language_model(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
 
 
 #: Tokens that wait for the count of a rarer word, their own (``own`` is 0) or that of the one before.
-WAITING = "array<struct<word: long, before: long, own: long, context: long, pair: double>>"
-SUMS = ["n_tokens", "n_known", "logs", "score"]
+WAITING = "array<struct<text: int, word: long, before: long, own: long, context: long, pair: double>>"
+#: The texts of a part, with the sums that need no pairs.
+DOCS = "array<struct<doc_id: long, n_tokens: long, n_known: long, logs: double>>"
+
+
+def _binary(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of ``values`` between each two of the ``ends``."""
+    return pa.array([values[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())
+
 
+def _structs(ends: np.ndarray, **columns: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.StructArray.from_arrays([pa.array(c) for c in columns.values()], list(columns)))
 
-def _probe(texts: DataFrame, pairs: LogFrequencyFilter, frequent: Broadcast, total: int) -> DataFrame:
-    """Sums over the tokens of each text that a slice of the filter answers for; written."""
-    shared = texts.sparkSession.sparkContext.broadcast(pairs)
 
-    def probed(batches):
-        pairs, words = shared.value, frequent.value
-        end = words.counts(np.array([END]))
+def _questions(docs: DataFrame, slices: np.ndarray, frequent: Broadcast) -> DataFrame:
+    """The tokens of each part of the texts, one row for each slice of the filter that holds some of their pairs.
+
+    ``texts`` counts the tokens of each text. ``word`` and ``before`` are places among the
+    frequent words; the hashes of others follow in ``rare``.
+    """
+
+    def asked(batches):
+        words, part_id = frequent.value, TaskContext.get().partitionId() << 32
+        end = words.places(np.array([END]))
         for batch in batches:
-            parts = []
-            for _, part in chunks(batch["text"]):
+            for row, part in chunks(batch["text"]):
                 token, before, text = tokens(part)
-                pair = pair_hash(token, before)
-                here = pairs.holds(pair)
-                needed = here | np.append(here[1:], False)
-                own = np.zeros(len(token), np.int64)
-                own[needed] = words.counts(token[needed])
-                context = np.concatenate([end, own[:-1]])
-                token, before, text, pair, own, context = (x[here] for x in (token, before, text, pair, own, context))
-                pair = pairs.counts(pair)
-                known, waits = own > 0, (own == 0) | (context == 0)
+                word = words.places(token)
+                own = words.n[word]
                 add = lambda values: np.bincount(text, values, len(part))
-                ends = np.append(0, np.cumsum(add(waits))).astype(np.int32)
-                waiting = pa.StructArray.from_arrays([pa.array(x[waits]) for x in (token.view(np.int64), before.view(np.int64), own, context, pair)],
-                                                     ["word", "before", "own", "context", "pair"])
-                score = np.where(waits, 0.0, log_probability(pair, own, context, total))
-                parts.append(pa.RecordBatch.from_arrays(
-                    [pa.array(add(np.ones(len(token))).astype(np.int64)), pa.array(add(known).astype(np.int64)), pa.array(add(np.log10(own + 1))),
-                     pa.array(add(score)), pa.ListArray.from_arrays(pa.array(ends), waiting)], [*SUMS, "waiting"]))
-            if parts:
-                table = pa.Table.from_batches(parts).combine_chunks()
-                yield pa.RecordBatch.from_arrays([batch["row"], batch["doc_id"], *(c.chunk(0) for c in table.columns)], ["row", "doc_id", *table.column_names])
-
-    schema = f"row long, doc_id long, n_tokens long, n_known long, logs double, score double, waiting {WAITING}"
-    out = written(texts.mapInArrow(probed, schema), "text-scores")
-    shared.unpersist()
-    return out
+                sums = {"n_tokens": np.bincount(text, minlength=len(part)), "n_known": add(own > 0).astype(np.int64), "logs": add(np.log10(own + 1))}
+                of = slices[(pair_hash(token, before) % np.uint64(len(slices))).astype(np.int64)]
+                order = np.argsort(of, kind="stable")
+                asks, first = np.unique(of[order], return_index=True)
+                ends = np.append(first, len(order))
+                context = np.concatenate([end, word[:-1]])
+                texts = [np.bincount(text[order[a:b]], minlength=len(part)).astype(np.int32).tobytes() for a, b in zip(ends[:-1], ends[1:])]
+                rare = [np.concatenate([token[o][word[o] < 0], before[o][context[o] < 0]]).tobytes()
+                        for o in (order[a:b] for a, b in zip(ends[:-1], ends[1:]))]
+                ids = batch["doc_id"].slice(row, len(part))
+                docs_ends = np.append(0, np.full(len(asks), len(part)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(asks), pa.array(np.full(len(asks), part_id)), _structs(docs_ends, doc_id=ids, **sums), pa.array(texts, pa.binary()),
+                     _binary(word[order], ends), _binary(context[order], ends), pa.array(rare, pa.binary())],
+                    ["slice", "part", "docs", "texts", "word", "before", "rare"])
+                part_id += 1
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        asked, f"slice int, part long, docs {DOCS}, texts binary, word binary, before binary, rare binary")
+
+
+def _answers(questions: DataFrame, model: LanguageModel, slices: np.ndarray, frequent: Broadcast) -> DataFrame:
+    """For each part of the texts the sums of all slices (``scores``, one array each) and the tokens that wait; written."""
+    sizes, total = model.sizes, model.total
+    blocks = (model.blocks.join(F.broadcast(questions.sparkSession.createDataFrame(
+        [(i, int(s)) for i, s in enumerate(slices)], "block int, slice int")), "block"))
+
+    def answered(batches):
+        words, current, pairs = frequent.value, -1, None
+        for batch in batches:
+            rows = []
+            for row in (r for i in range(batch.num_rows) for r in batch.slice(i, 1).select(
+                    ["slice", "block", "bits", "texts", "word", "before", "rare"]).to_pylist()):
+                if row["slice"] != current:
+                    current, held = row["slice"], np.flatnonzero(slices == row["slice"])
+                    start = np.zeros(len(sizes), np.int64)
+                    start[held] = 8 * (np.cumsum(sizes[held]) - sizes[held])
+                    pairs = LogFrequencyFilter(np.zeros(sizes[held].sum(), np.uint8), start, 8 * sizes)
+                if row["bits"] is not None:
+                    at = pairs.start[row["block"]] // 8
+                    pairs.data[at:at + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
+                    continue
+                counts, word, before = (np.frombuffer(row[c], np.int32) for c in ("texts", "word", "before"))
+                rare = np.frombuffer(row["rare"], np.uint64)
+                token, last, late = words.word[word], words.word[before], int((word < 0).sum())
+                token[word < 0], last[before < 0] = rare[:late], rare[late:]
+                own, context, pair = words.n[word], words.n[before], pairs.counts(pair_hash(token, last))
+                text, waits = np.repeat(np.arange(len(counts), dtype=np.int32), counts), (own == 0) | (context == 0)
+                score = np.bincount(text, np.where(waits, 0.0, log_probability(pair, own, context, total)), len(counts))
+                rows.append((score.tobytes(), [x[waits] for x in (text, token.view(np.int64), last.view(np.int64), own, context, pair)]))
+            if rows:
+                asked = batch.filter(batch["bits"].is_null())
+                waiting = [np.concatenate(x) for x in zip(*(w for _, w in rows))]
+                ends = np.cumsum([0, *(len(w[0]) for _, w in rows)])
+                yield pa.RecordBatch.from_arrays(
+                    [asked["part"], asked["docs"], pa.array([s for s, _ in rows], pa.binary()),
+                     _structs(ends, **dict(zip(["text", "word", "before", "own", "context", "pair"], waiting)))], ["part", "docs", "score", "waiting"])
+
+    # The blocks of a slice come before the questions to it.
+    dealt = (questions.unionByName(blocks, allowMissingColumns=True).repartitionById(int(slices.max()) + 1, F.col("slice"))
+             .sortWithinPartitions("slice", F.col("bits").isNull()))
+    answers = dealt.mapInArrow(answered, f"part long, docs {DOCS}, score binary, waiting {WAITING}")
+    return written(answers.groupBy("part").agg(F.flatten(F.collect_list("docs")).alias("docs"), F.collect_list("score").alias("scores"),
+                                               F.flatten(F.collect_list("waiting")).alias("waiting")), "text-scores")
 
 
 def _add_waiting(parts: DataFrame, words: DataFrame, total: int) -> DataFrame:
-    """Look up the rarer words and add the tokens that waited for them."""
+    """One row for each text: look up the rarer words and add the tokens that waited for them."""
 
     def added(batches):
         for batch in batches:
-            waiting, found = batch["waiting"], batch["found"].flatten()
-            text = np.repeat(np.arange(batch.num_rows), waiting.value_lengths().fill_null(0).to_numpy())
-            word, before, own, context, pair = (x.to_numpy(zero_copy_only=False) for x in waiting.flatten().flatten())
+            docs, waiting, found = batch["docs"], batch["waiting"], batch["found"].flatten()
+            first = np.cumsum(np.append(0, docs.value_lengths().to_numpy()))
+            doc_id, *sums = docs.flatten().flatten()
+            text, word, before, own, context, pair = (x.to_numpy(zero_copy_only=False) for x in waiting.flatten().flatten())
+            text = text + np.repeat(first[:-1], waiting.value_lengths().to_numpy())
+            score = np.concatenate([np.zeros(0), *(np.sum([np.frombuffer(s) for s in scores], axis=0) for scores in batch["scores"].to_pylist())])
             rare, n = (x.to_numpy(zero_copy_only=False) for x in found.flatten())
-            rare, first = np.unique(rare, return_index=True)
-            rare, n = np.append(rare, 0), np.append(n[first], 0)
+            rare, at = np.unique(rare, return_index=True)
+            rare, n = np.append(rare, 0), np.append(n[at], 0)
 
             def count(w):
                 at = np.searchsorted(rare[:-1], w)
@@ -282,30 +327,25 @@ def _add_waiting(parts: DataFrame, words: DataFrame, total: int) -> DataFrame:
 
             late = own == 0
             own, context = np.where(late, count(word), own), np.where(context == 0, count(before), context)
-            add = lambda values: np.bincount(text, values, batch.num_rows)
-            more = {"n_known": add(late & (own > 0)).astype(np.int64), "logs": add(np.where(late, np.log10(own + 1), 0.0)),
-                    "score": add(log_probability(pair, own, context, total))}
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(batch[c].to_numpy() + more.get(c, 0)) for c in SUMS)], ["doc_id", *SUMS])
+            add = lambda values: np.bincount(text, values, first[-1])
+            n_tokens, n_known, logs = (x.to_numpy() for x in sums)
+            yield pa.RecordBatch.from_arrays(
+                [doc_id, *(pa.array(x) for x in (n_tokens, n_known + add(late & (own > 0)).astype(np.int64), logs + add(np.where(late, np.log10(own + 1), 0.0)),
+                                                 score + add(log_probability(pair, own, context, total))))], ["doc_id", "n_tokens", "n_known", "logs", "score"])
 
     needs = lambda count, word: F.transform(F.filter("waiting", lambda x: x[count] == 0), lambda x: x[word])
-    found = (parts.select("row", F.explode(F.array_distinct(F.concat(needs("own", "word"), needs("context", "before")))).alias("word"))
-             .join(words, "word").groupBy("row").agg(F.collect_list(F.struct("word", "n")).alias("found")))
-    return (parts.join(found, "row", "left").select("doc_id", *SUMS, "waiting", F.coalesce("found", F.array().cast("array<struct<word: long, n: long>>")).alias("found"))
+    found = (parts.select("part", F.explode(F.array_distinct(F.concat(needs("own", "word"), needs("context", "before")))).alias("word"))
+             .join(words, "word").groupBy("part").agg(F.collect_list(F.struct("word", "n")).alias("found")))
+    return (parts.join(found, "part", "left").select("docs", "scores", "waiting", F.coalesce("found", F.array().cast("array<struct<word: long, n: long>>")).alias("found"))
             .mapInArrow(added, "doc_id long, n_tokens long, n_known long, logs double, score double"))
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, words: DataFrame) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score and score of every row."""
-    total, distinct = model.total, model.distinct
+    total, distinct, slices = model.total, model.distinct, model.slices()
     frequent = docs.sparkSession.sparkContext.broadcast(model.frequent)
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    if model.sizes.sum() > FILTER_BYTES:
-        texts = written(texts, "numbered-texts")
-    parts = [_probe(texts, pairs, frequent, total) for pairs in model.slices()]
-    merged = parts[0] if len(parts) == 1 else written(
-        reduce(DataFrame.unionAll, parts).groupBy("row", "doc_id")
-        .agg(*(F.sum(c).alias(c) for c in SUMS), F.flatten(F.collect_list("waiting")).alias("waiting")), "merged-scores")
-    return _add_waiting(merged, words, total).select(
+    parts = _answers(_questions(docs, slices, frequent), model, slices, frequent)
+    return _add_waiting(parts, words, total).select(
         "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
         (F.col("logs") - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"), "score")
 

@@ -277,6 +277,21 @@ def test_language_model_scores_do_not_depend_on_slices(spark, monkeypatch):
         assert (sliced[i].score, sliced[i].base_score) == pytest.approx((r.score, r.base_score))
 
 
+def test_language_model_reads_the_texts_once(docs, monkeypatch):
+    """Scoring writes the same tables whether the filter has one slice or many."""
+    names, write = [], language_model.written
+    monkeypatch.setattr(language_model, "written", lambda df, name: names.append(name) or write(df, name))
+    model = language_model.fit_language_model(docs)
+    names.clear()
+    language_model.score_texts(docs, *model)
+    whole = names.copy()
+    names.clear()
+    monkeypatch.setattr(language_model, "FILTER_BYTES", 1)
+    model[0].sizes = model[0].sizes.repeat(5)
+    language_model.score_texts(docs, *model)
+    assert names == whole and len(names) == 1
+
+
 APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License");
 you may not use this file except in compliance with the License.
 You may obtain a copy of the License at"""
