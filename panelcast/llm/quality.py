@@ -3,12 +3,13 @@
 A document's score is a weighted sum of its features. The weights come from pairs
 of a good and a bad document: the probability that the good one is preferred is the
 logistic function of the score difference, and the weights minimise the logistic
-loss over the pairs. The cut is the quantile of the training scores at the share of
-bad documents; scores are mapped to 0..1 so that this cut lies at ``CUT``.
+loss over all pairs of labelled documents. The cut is the quantile of all training
+scores at the share of bad documents; scores are mapped to 0..1 so that it lies at ``CUT``.
 
-At most ``FIT_ROWS`` labelled documents (those with the smallest hashed ids) are
-used to fit; scoring covers every row. Features are shares and logarithms of the
-text alone. Empty and missing texts have all features 0 and are scored like others.
+The pairs are never listed: in each step of the fit, tasks add up the features of the
+documents by label and score, in bins of ``BIN``, and the loss of two bins' pairs
+follows from their sums. Features are shares and logarithms of the text alone. Empty
+and missing texts have all features 0 and are scored like others.
 """
 
 from __future__ import annotations
@@ -21,11 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelcast.llm.tables import corpus_table, remainder_of_id
+from panelcast.llm.tables import broadcast_if_small, corpus_table, remainder_of_id, written
 from panelcast.llm.words import chunks, mix, split_words
 
-FIT_ROWS = 20_000
-PAIRS_PER_ROW = 20
+BIN = 0.125
 CUT = 0.7
 
 _BYTES = np.arange(256)
@@ -81,44 +81,76 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(at, -30, 30)))
 
 
-def fit_pairs(good: np.ndarray, bad: np.ndarray, steps: int = 25, ridge: float = 1e-3) -> np.ndarray:
-    """Weights that minimise the mean logistic loss of good minus bad, by Newton's method."""
-    rng = np.random.default_rng(7)
-    n = PAIRS_PER_ROW * min(len(good), len(bad))
-    diff = good[rng.integers(len(good), size=n)] - bad[rng.integers(len(bad), size=n)]
-    weights = np.zeros(diff.shape[1])
+def _binned(labelled: DataFrame, weights: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each label (1, 0) the bins' products: of (1, features) with itself, summed over the bin's documents."""
+    size = len(weights) + 1
+
+    def sums(batches):
+        out: dict[tuple[int, int], np.ndarray] = {}
+        for batch in batches:
+            if batch.num_rows:
+                good, x = batch["good"].to_numpy(), batch["x"].flatten().to_numpy().reshape(batch.num_rows, -1)
+                bins = np.floor(x @ weights / BIN).astype(np.int64)
+                x = np.column_stack([np.ones(len(x)), x])
+                for key in set(zip(good.tolist(), bins.tolist())):
+                    rows = x[(good == key[0]) & (bins == key[1])]
+                    out[key] = out.get(key, 0) + rows.T @ rows
+        for (good, at), products in out.items():
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(size * size, v)) for v in (good, at)] + [pa.array(np.arange(size * size)), pa.array(products.ravel())],
+                                             ["good", "bin", "place", "total"])
+
+    cells = (labelled.mapInArrow(sums, "good long, bin long, place long, total double").groupBy("good", "bin", "place").agg(F.sum("total").alias("total"))
+             .orderBy("good", "bin", "place").toArrow())
+    good, total = cells["good"].to_numpy()[::size * size], cells["total"].to_numpy().reshape(-1, size, size)
+    return {label: total[good == label] for label in (1, 0)}
+
+
+def fit_pairs(labelled: DataFrame, features: int, steps: int = 25, ridge: float = 1e-3) -> np.ndarray:
+    """Weights that minimise the mean logistic loss of good minus bad over all pairs, by Newton's method."""
+    weights = np.zeros(features)
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(diff @ weights, -30, 30)))
-        slope = diff.T @ (p - 1) / n + ridge * weights
-        curve = (diff * (p * (1 - p))[:, None]).T @ diff / n + ridge * np.eye(len(weights))
-        weights -= np.linalg.solve(curve, slope)
+        good, bad = _binned(labelled, weights).values()
+        n, m, x, y = good[:, 0, 0], bad[:, 0, 0], good[:, 0, 1:], bad[:, 0, 1:]
+        p = 1 / (1 + np.exp(-np.clip((x @ weights / n)[:, None] - y @ weights / m, -30, 30)))
+        q, pairs = p * (1 - p), n.sum() * m.sum()
+        slope = (((p - 1) @ m) @ x - (n @ (p - 1)) @ y) / pairs + ridge * weights
+        both = x.T @ q @ y
+        curve = (np.tensordot(q @ m, good[:, 1:, 1:], 1) + np.tensordot(n @ q, bad[:, 1:, 1:], 1) - both - both.T) / pairs + ridge * np.eye(features)
+        move = np.linalg.solve(curve, slope)
+        weights = weights - move
+        if np.abs(move).max() < 1e-3 * max(1.0, np.abs(weights).max()):
+            break
     return weights
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> QualityModel:
-    """Learn from the documents that ``labels`` marks with ``quality`` 0 or 1.
+def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn from all documents that ``labels`` marks with ``quality`` 0 or 1.
 
     Contradicting labels of one id count as their minimum. Without both kinds of
     labels every document gets the score ``CUT``.
     """
-    marks = labels.filter("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    sample = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
-    rows = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-            .select("text", F.col("quality").cast("double").alias("quality")))
+    marks = labels.filter("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("long").alias("good"))
+    rows = docs.select("doc_id", "text").join(broadcast_if_small(marks), "doc_id").select("text", "good")
 
     def featured(batches):
         for batch in batches:
             if batch.num_rows:
-                x = np.column_stack([batch["quality"].to_numpy(), text_features(batch["text"])])
-                yield pa.RecordBatch.from_arrays([pa.array(x.tolist(), pa.list_(pa.float64()))], ["x"])
-
-    x = np.array([r.x for r in rows.mapInArrow(featured, "x array<double>").collect()])
-    if not len(x) or x[:, 0].min() == x[:, 0].max():
-        return QualityModel(np.zeros(text_features(pa.array([""])).shape[1]), 0.0, 1.0)
-    x = x[np.lexsort(x.T)]
-    good, bad = x[x[:, 0] == 1, 1:], x[x[:, 0] == 0, 1:]
-    weights = fit_pairs(good, bad)
-    return QualityModel(weights, float(np.quantile(x[:, 1:] @ weights, len(bad) / len(x))), 1.0)
+                x = text_features(batch["text"])
+                ends = pa.array(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1])
+                yield pa.RecordBatch.from_arrays([batch["good"], pa.ListArray.from_arrays(ends, pa.array(x.ravel()))], ["good", "x"])
+
+    labelled = written(rows.mapInArrow(featured, "good long, x array<double>"), "labelled-features")
+    features = text_features(pa.array([""])).shape[1]
+    n, good = labelled.agg(F.count("*"), F.coalesce(F.sum("good"), F.lit(0))).first()
+    if good in (0, n):
+        return QualityModel(np.zeros(features), 0.0, 1.0)
+    weights = fit_pairs(labelled, features)
+    bad = n - good
+    score = F.aggregate(F.zip_with("x", F.array(*map(F.lit, weights.tolist())), lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    scores = labelled.select(score.alias("score"))
+    low = scores.agg(F.percentile_approx("score", (bad - 0.5) / n, 100_000)).first()[0]
+    high = scores.filter(F.col("score") > low).agg(F.min("score")).first()[0]
+    return QualityModel(weights, low if high is None else low + good / n * (high - low), 1.0)
 
 
 def add_quality(docs: DataFrame, model: QualityModel, score: str = "score") -> DataFrame:

@@ -247,6 +247,19 @@ def test_classifiers_learn_from_made_up_labels(spark, nothing):
     assert toxicity.fit_toxicity(nothing, labels).score(pa.array(["x"]))[0] < 0.5
 
 
+def test_quality_learns_from_every_pair(spark):
+    """The fitted weights minimise the loss over all pairs of good and bad documents, which are counted one by one here."""
+    rng = random.Random(4)
+    rows = [(i, " ".join(rng.choice(["calm", "word", "LOUD", "x!!"][:2 + 2 * (rng.random() < 0.3 + 0.4 * (i % 3 == 0))]) for _ in range(20)), int(i % 3 > 0))
+            for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int").repartition(4)
+    weights = quality.fit_quality(table, table).weights
+    x, good = quality.text_features(pa.array([r[1] for r in rows])), np.array([r[2] == 1 for r in rows])
+    diff = (x[good][:, None] - x[~good][None]).reshape(-1, x.shape[1])
+    slope = diff.T @ (1 / (1 + np.exp(-diff @ weights)) - 1) / len(diff) + 1e-3 * weights
+    assert np.abs(slope).max() < 1e-3
+
+
 def test_language_model_baseline_is_exact(docs, texts, nothing):
     rows = language_model.score_texts(docs, *language_model.fit_language_model(docs)).collect()
     counts = {}
