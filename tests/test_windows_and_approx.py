@@ -2,6 +2,7 @@
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from panelcast.plans import feature_jobs, series_jobs, window_jobs
@@ -92,3 +93,28 @@ def test_approx_quartiles_within_rank_error(spark, sf_small):
         assert r.rows == len(vals) and r.q25 <= r.q50 <= r.q75
         for q, x in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
             assert _rank_ok(vals, q, x)
+
+
+def test_windows_of_many_series_are_summed_together(spark):
+    """The products for each horizon step equal those of one window after another; the series are made up."""
+    from panelcast.models.window_linear import WindowLinearModel, scale_windows, sliding_windows, window_batches
+
+    rng = np.random.default_rng(3)
+    series = [rng.normal(size=n).cumsum().tolist() for n in (3, 9, 12, 30, 0, 17)]
+    batch = pa.record_batch([pa.array(series, pa.list_(pa.float64()))], names=["values"])
+    assert [len(c) for c, _ in window_batches([batch], 6, 4, 2, size=12)] == [1 + 4 + 22, 9]
+    weights = rng.normal(size=(7, 4))
+    frame = spark.createDataFrame([(v,) for v in series], "values array<double>").repartition(3)
+    grams, crosses, n = WindowLinearModel(6, 4, 3)._sums(frame, 2, weights)
+    want, cross = np.zeros((4, 7, 7)), np.zeros((4, 7))
+    for values in series:
+        for ctx, target in zip(*sliding_windows(values, 6, 4, max(len(values) - 2, 0))):
+            center, spread = (x[0] for x in scale_windows(ctx[None]))
+            x, y = np.append((ctx - center) / spread, 1), (target - center) / spread
+            for step in np.flatnonzero(~np.isnan(y)):
+                w = 1 / max(abs(y[step] - x @ weights[:, step]), 0.02)
+                want[step] += w * np.outer(x, x)
+                cross[step] += w * y[step] * x
+    assert n == 36
+    np.testing.assert_allclose(grams, want)
+    np.testing.assert_allclose(crosses, cross)
