@@ -23,6 +23,8 @@ from panelcast.operators.stats import attach_levels, hierarchical_stats
 from panelcast.session import cut_lineage
 from panelcast.spec import DEFAULT_SPEC, PanelSpec
 
+SEASON_DAYS = 364
+
 _FALLBACK = {
     "_m_sd": ("store_dept", "median"),
     "_m_d": ("dept", "median"),
@@ -33,7 +35,7 @@ _FALLBACK = {
 
 def seasonal_naive(history: DataFrame, requests: DataFrame, stats: DataFrame | None = None,
                    spec: PanelSpec = DEFAULT_SPEC, by: tuple[str, ...] = (),
-                   season_days: int = 364, clip: bool = True,
+                   season_days: int = SEASON_DAYS, clip: bool = True,
                    output: str | None = None) -> DataFrame:
     """Forecast every request row; adds the forecast column and ``source``.
 
@@ -64,7 +66,7 @@ class SeasonalNaiveForecaster:
 
     name = "seasonal_naive"
 
-    def __init__(self, spec: PanelSpec = DEFAULT_SPEC, season_days: int = 364, clip: bool = True):
+    def __init__(self, spec: PanelSpec = DEFAULT_SPEC, season_days: int = SEASON_DAYS, clip: bool = True):
         self.spec = spec
         self.season_days = season_days
         self.clip = clip

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,8 @@ from panelcast.operators.folds import NotEnoughDatesError, expanding_folds
 from panelcast.operators.impute import store_median_fill
 from panelcast.operators.lags import add_calendar_lags, add_rolling, add_row_lags
 from panelcast.operators.metrics import fold_summary, metric_report, wmae
-from panelcast.operators.windows import future_week_grid
+from panelcast.operators.stats import hierarchical_stats
+from panelcast.operators.windows import future_week_grid, window_scaling
 
 D = dt.date
 SCHEMA = "Store bigint, Dept int, Date date, Weekly_Sales double, IsHoliday boolean"
@@ -190,3 +192,27 @@ def test_replayed_batches_never_bring_back_withdrawn_weeks(spark):
     assert [(r.Dept, r.Weekly_Sales) for r in current_rows(stored).collect()] == [(2, 7.0)]
     back = merge_deliveries(stored, spark.createDataFrame([(1, 1, day, 9.0, True, at(4))], schema))
     assert {(r.Dept, r.Weekly_Sales, r.action) for r in current_rows(back).collect()} == {(1, 9.0, "inserted"), (2, 7.0, "kept")}
+
+
+def test_statistics_of_rows_in_several_groups(spark):
+    """A row listed in several groups counts as if it had been repeated for each."""
+    rows = spark.createDataFrame([(s, d, float(7 * s + d * d + w * w % 5), w) for s in (1, 2) for d in (1, 2, 3) for w in range(9)]
+                                 + [(3, 1, None, 1)], "Store bigint, Dept int, Weekly_Sales double, week int")
+    groups = F.array_compact(F.array(*[F.when(F.col("week") < n, F.lit(n)) for n in (3, 6, 8)]))
+    listed = hierarchical_stats(rows, by=("fold",), member_of=groups)
+    repeated = hierarchical_stats(rows.withColumn("fold", F.explode(groups)), by=("fold",))
+    assert listed.schema.names == repeated.schema.names
+    found = {tuple(r)[:4]: tuple(r)[4:] for r in listed.collect()}
+    assert found == {tuple(r)[:4]: pytest.approx(tuple(r)[4:]) for r in repeated.collect()}
+    assert len(found) == 3 * (6 + 2 + 3 + 1)
+    values = [7 + 1 + w * w % 5 for w in range(6)]
+    assert found["store_dept", 6, 1, 1] == (6, pytest.approx(np.mean(values)), np.median(values))
+
+
+def test_robust_scaling_sorts_each_window_twice(spark):
+    """Once for its center and once for its spread, not again for every value."""
+    windows = spark.createDataFrame([(1, 1, [1.0, 2.0, 4.0, 9.0], [5.0])], "Store bigint, Dept int, context array<double>, holdout array<double>")
+    scaled = window_scaling(windows, "robust")
+    assert scaled._jdf.queryExecution().optimizedPlan().toString().count("array_sort(") == 2
+    row = scaled.first()
+    assert (row["center"], row["spread"], row["scaled_holdout"]) == (3.0, 1.5, [pytest.approx(4 / 3)])
