@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from panelcast.operators.metrics import clip_negative, mae as _mae, metric_repor
     metric_report_exprs, model_comparison as _compare, wmae_expr
 from panelcast.operators.metrics import fold_summary as _fold_summary
 from panelcast.plans import common
-from panelcast.plans.backtest import seasonal_naive_backtest as _snb, seasonal_naive_fold_forecasts
+from panelcast.plans.backtest import seasonal_naive_backtest as _snb, seasonal_naive_fold_forecasts, seasonal_naive_scores
 from panelcast.spec import DEFAULT_SPEC as S
 
 log = logging.getLogger("panelcast")
@@ -56,20 +57,20 @@ def parameter_sweep(spark: SparkSession, data_dir: str, settings=(4, 8, 13), n_f
     """Seasonal-naive backtest summary per validation length; a setting whose folds
     cannot be formed is reported and skipped while the others run."""
     h = common.history(spark, data_dir, materialize=True)
-    parts = []
+    dates, folds, weeks = distinct_dates(h), [], []
     for v in settings:
         try:
-            folds = _snb(h, n_folds, v)
+            made = expanding_folds(dates, n_folds, v)
         except ValueError as exc:
             log.error("parameter sweep: validation_weeks=%s skipped: %s", v, exc)
             continue
-        parts.append(_fold_summary(folds).select(F.lit(v).cast("int").alias("validation_weeks"), "*"))
-    if not parts:
+        # Folds are numbered through all settings, so that one plan scores them together.
+        weeks += [(len(folds) + f.fold, v) for f in made]
+        folds += [replace(f, fold=len(folds) + f.fold) for f in made]
+    if not folds:
         raise ValueError("no sweep setting could form its folds")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    setting = F.broadcast(spark.createDataFrame(weeks, "fold int, validation_weeks int"))
+    return _fold_summary(seasonal_naive_scores(h, folds).join(setting, "fold"), ("validation_weeks",))
 
 
 def lag_row_series_eval(history: DataFrame, holdout: int = 8, limit: int = 68, season_rows: int = 52,
