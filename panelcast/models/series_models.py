@@ -1,10 +1,10 @@
-"""Per-series statistical forecasters evaluated on a holdout, one Spark group per series.
+"""Per-series statistical forecasters evaluated on a holdout, many series at a time.
 
-Every series is fitted independently inside ``groupBy(keys).applyInPandas``:
-Spark shuffles the history by series, each task fits its series with a small
-numpy routine, and a failing fit yields a ``failed: <ErrorKind>`` row instead
-of failing the job. A series is one store-department, so a group holds at
-most one row per period.
+Spark shuffles the history by series and gathers each into one row of arrays. Tasks
+take these rows in batches and fit every series independently with a small
+numpy routine; a failing fit yields a ``failed: <ErrorKind>`` row instead
+of failing the job. A series is one store-department, so its arrays hold at
+most one value per period.
 
 Two models are offered:
 
@@ -26,8 +26,9 @@ import datetime as dt
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelcast.spec import DEFAULT_SPEC, PanelSpec
 
@@ -41,128 +42,145 @@ def weighted_mae(y: np.ndarray, p: np.ndarray, holiday: np.ndarray, weight: floa
 
 def per_series_holdout_eval(history: DataFrame, fit_forecast: Callable, method: str, holdout: int = 8,
                             limit: int = 68, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Fit ``fit_forecast(dates, values, future_dates) -> forecasts`` per series and score its holdout.
+    """Fit every series on all but its last rows and score its holdout.
 
+    ``fit_forecast`` takes many series at once, each as (dates, values, future_dates), and
+    returns for each its forecasts or the exception that its fit raised.
     Series with at most ``limit`` rows are ``skipped_too_short``.
     """
     keys, t, y, hol = list(spec.keys), spec.time, spec.target, spec.holiday
     weight = spec.holiday_weight
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(t)
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row.update(method=method, wmae=None)
-        if len(pdf) <= limit:
-            row["status"] = "skipped_too_short"
-            return pd.DataFrame([row])
-        fit, hold = pdf.iloc[:-holdout], pdf.iloc[-holdout:]
-        try:
-            fc = np.asarray(fit_forecast(pd.to_datetime(fit[t]).to_numpy(), fit[y].to_numpy(float),
-                                         pd.to_datetime(hold[t]).to_numpy()), dtype=float)
-            if fc.shape != (holdout,) or not np.all(np.isfinite(fc)):
-                raise FloatingPointError("non-finite forecast")
-            fc = np.maximum(fc, 0.0)
-            row["wmae"] = weighted_mae(hold[y].to_numpy(float), fc, hold[hol].to_numpy(), weight)
-            row["status"] = "ok"
-        except Exception as exc:
-            row["status"] = f"failed: {type(exc).__name__}"
-        return pd.DataFrame([row])
-
-    return history.select(*keys, t, y, hol).groupBy(*keys).applyInPandas(run, RESULT_SCHEMA)
+    # Rows without a date come last.
+    fields = [F.col(t).isNull().alias("n"), F.col(t).alias("d"), F.col(y).cast("double").alias("y"), F.coalesce(F.col(hol), F.lit(False)).alias("h")]
+    series = history.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("_v")).select(
+        *keys, F.col("_v.d").alias("d"), F.col("_v.y").alias("y"), F.col("_v.h").alias("h"))
+
+    def score(forecast, actual: np.ndarray, holiday: np.ndarray) -> tuple[float | None, str]:
+        if isinstance(forecast, Exception):
+            return None, f"failed: {type(forecast).__name__}"
+        if forecast.shape != (holdout,) or not np.all(np.isfinite(forecast)):
+            return None, "failed: FloatingPointError"
+        return weighted_mae(actual, np.maximum(forecast, 0.0), holiday, weight), "ok"
+
+    def run(batches):
+        for whole in batches:
+            # A thousand series at a time stay small in memory.
+            for batch in (whole.slice(i, 1000) for i in range(0, whole.num_rows, 1000)):
+                ends = np.cumsum(np.append(0, batch.column("y").value_lengths().to_numpy()))
+                dates, values, holidays = (batch.column(c).flatten().to_numpy(zero_copy_only=False) for c in ("d", "y", "h"))
+                values = values.astype(float)
+                long_enough = np.flatnonzero(np.diff(ends) > limit)
+                fits = [(dates[a:b - holdout], values[a:b - holdout], dates[b - holdout:b])
+                        for a, b in zip(ends[long_enough], ends[long_enough + 1])]
+                results = [(None, "skipped_too_short")] * batch.num_rows
+                for i, forecast in zip(long_enough, fit_forecast(fits) if fits else []):
+                    held = slice(ends[i + 1] - holdout, ends[i + 1])
+                    results[i] = score(forecast, values[held], holidays[held])
+                yield pa.record_batch([*[batch.column(k) for k in keys], pa.array([method] * batch.num_rows, pa.string()),
+                                       pa.array([r[0] for r in results], pa.float64()), pa.array([r[1] for r in results], pa.string())],
+                                      names=[*keys, "method", "wmae", "status"])
+
+    return series.mapInArrow(run, RESULT_SCHEMA)
 
 
 # -- seasonal ARIMA -------------------------------------------------------------
 
-def _nelder_mead(f, x0, max_iter=80, step=0.1, tol=1e-10):
-    n = len(x0)
-    pts = [np.asarray(x0, float)] + [np.asarray(x0, float) + step * np.eye(n)[i] for i in range(n)]
-    vals = [f(p) for p in pts]
+def _nelder_mead(f: Callable, count: int, size: int, max_iter: int = 80, step: float = 0.1, tol: float = 1e-10) -> np.ndarray:
+    """Minimise ``count`` independent functions of ``size`` parameters, each with its own simplex around zero.
+
+    ``f(which, points)`` gives the values of the functions numbered ``which``, each at its own point.
+    """
+    every = np.arange(count)
+    pts = np.repeat(np.vstack([np.zeros(size), step * np.eye(size)])[None], count, axis=0)
+    vals = np.column_stack([f(every, pts[:, i]) for i in range(size + 1)])
+    active = every
     for _ in range(max_iter):
-        order = np.argsort(vals)
-        pts, vals = [pts[i] for i in order], [vals[i] for i in order]
-        if abs(vals[-1] - vals[0]) <= tol * (abs(vals[0]) + tol):
+        order = np.argsort(vals[active], axis=1, kind="stable")
+        p, v = np.take_along_axis(pts[active], order[:, :, None], axis=1), np.take_along_axis(vals[active], order, axis=1)
+        pts[active], vals[active] = p, v
+        going = np.abs(v[:, -1] - v[:, 0]) > tol * (np.abs(v[:, 0]) + tol)
+        active, p, v = active[going], p[going], v[going]
+        if not len(active):
             break
-        centroid = np.mean(pts[:-1], axis=0)
-        xr = centroid + (centroid - pts[-1])
-        fr = f(xr)
-        if fr < vals[0]:
-            xe = centroid + 2.0 * (centroid - pts[-1])
-            fe = f(xe)
-            pts[-1], vals[-1] = (xe, fe) if fe < fr else (xr, fr)
-        elif fr < vals[-2]:
-            pts[-1], vals[-1] = xr, fr
-        else:
-            xc = centroid + 0.5 * (pts[-1] - centroid)
-            fc = f(xc)
-            if fc < vals[-1]:
-                pts[-1], vals[-1] = xc, fc
-            else:
-                pts = [pts[0]] + [pts[0] + 0.5 * (p - pts[0]) for p in pts[1:]]
-                vals = [vals[0]] + [f(p) for p in pts[1:]]
-    i = int(np.argmin(vals))
-    return pts[i]
-
-
-def _sarima_residuals(z, params, s: int) -> np.ndarray:
-    """One-step residuals of the seasonal ARMA on the differenced series (pre-sample terms 0).
-
-    The recursion is sequential; it runs on plain Python floats, which is
-    several times faster than indexing numpy scalars one at a time.
+        centroid, last = p[:, :-1].mean(axis=1), p[:, -1].copy()
+        new = centroid + (centroid - last)
+        value = f(active, new)
+        expand, contract = value < v[:, 0], value >= v[:, -2]
+        again = np.flatnonzero(expand | contract)
+        factor = np.where(expand, 2.0, -0.5)[again, None]
+        other = centroid[again] + factor * (centroid[again] - last[again])
+        tried = f(active[again], other)
+        better = tried < np.where(expand, value, v[:, -1])[again]
+        new[again[better]], value[again[better]] = other[better], tried[better]
+        shrink = np.zeros(len(active), bool)
+        shrink[again[~better]] = contract[again[~better]]
+        p[~shrink, -1], v[~shrink, -1] = new[~shrink], value[~shrink]
+        if shrink.any():
+            p[shrink, 1:] = p[shrink, :1] + 0.5 * (p[shrink, 1:] - p[shrink, :1])
+            for i in range(1, size + 1):
+                v[shrink, i] = f(active[shrink], p[shrink, i])
+        pts[active], vals[active] = p, v
+    return pts[every, np.argmin(vals, axis=1)]
+
+
+def _sarima_residuals(z: np.ndarray, params: np.ndarray, s: int) -> np.ndarray:
+    """One-step residuals of the seasonal ARMA on differenced series, one a column with its own row of ``params``.
+
+    The first s+1 rows of ``z`` must be zero: they stand for the time before the sample.
     """
-    phi, theta, big_phi, big_theta = (float(p) for p in params)
-    pp, tt = phi * big_phi, theta * big_theta
-    zl = z.tolist() if isinstance(z, np.ndarray) else list(z)
-    n = len(zl)
-    e = [0.0] * n
-    for t in range(n):
-        ar = ma = 0.0
-        if t >= 1:
-            ar = phi * zl[t - 1]
-            ma = theta * e[t - 1]
-        if t >= s:
-            ar += big_phi * zl[t - s]
-            ma += big_theta * e[t - s]
-            if t >= s + 1:
-                ar -= pp * zl[t - s - 1]
-                ma += tt * e[t - s - 1]
-        e[t] = zl[t] - ar - ma
-    return np.asarray(e)
+    phi, theta, big_phi, big_theta = params.T
+    first = s + 1
+    e = np.zeros_like(z)
+    e[first:] = z[first:] - phi * z[first - 1:-1] - big_phi * z[1:-s] + phi * big_phi * z[:-first]
+    # Errors of a season ago are known for a whole season; only the last error is taken step by step.
+    for start in range(first, len(z), s):
+        end = min(start + s, len(z))
+        e[start:end] -= big_theta * e[start - s:end - s]
+        for t in range(start, end):
+            e[t] -= theta * (e[t - 1] + big_theta * e[t - first])
+    return e
+
+
+def sarima_forecasts(series: list[np.ndarray], steps: int, season: int = 52, max_iter: int = 80) -> np.ndarray:
+    """Order (1,1,1)(1,0,1,season) by conditional sum of squares; the level forecasts of each series, one a row.
+
+    The series are fitted independently but step through time together, so they are
+    aligned at their ends, with zeros before their first values.
+    """
+    s, count = season, len(series)
+    zs = np.zeros((s + max(map(len, series)), count))
+    scale = np.ones(count)
+    for i, y in enumerate(series):
+        z = np.diff(np.asarray(y, dtype=float))
+        scale[i] = np.std(z) or 1.0
+        zs[len(zs) - len(z):, i] = z / scale[i]
+
+    def css(which, params):
+        e = _sarima_residuals(zs if len(which) == count else zs[:, which], params, s)
+        v = np.einsum("ij,ij->j", e, e)
+        return np.where(np.isfinite(v), v, 1e300)
+
+    with np.errstate(all="ignore"):
+        params = _nelder_mead(css, count, 4, max_iter=max_iter)
+        phi, theta, big_phi, big_theta = params.T
+        e = np.vstack([_sarima_residuals(zs, params, s), np.zeros((steps, count))])
+        zz = np.vstack([zs, np.zeros((steps, count))])
+        for t in range(len(zs), len(zz)):
+            zz[t] = (phi * zz[t - 1] + big_phi * zz[t - s] - phi * big_phi * zz[t - s - 1]
+                     + theta * e[t - 1] + big_theta * e[t - s] + theta * big_theta * e[t - s - 1])
+        return (np.array([y[-1] for y in series]) + np.cumsum(zz[len(zs):] * scale, axis=0)).T
 
 
 def sarima_fit_forecast(values: np.ndarray, steps: int, season: int = 52, max_iter: int = 80) -> np.ndarray:
-    """Order (1,1,1)(1,0,1,season) by conditional sum of squares; returns the level forecasts."""
-    y = np.asarray(values, dtype=float)
-    z = np.diff(y)
-    scale = np.std(z) or 1.0
-    zs = z / scale
-
-    def css(p):
-        e = _sarima_residuals(zs, p, season)
-        v = float(e @ e)
-        return v if np.isfinite(v) else 1e300
-
-    params = _nelder_mead(css, np.zeros(4), max_iter=max_iter)
-    e = list(_sarima_residuals(zs, params, season))
-    zz = list(zs)
-    phi, theta, big_phi, big_theta = params
-    s = season
-    for _ in range(steps):
-        t = len(zz)
-        ar = phi * zz[t - 1] + (big_phi * zz[t - s] if t >= s else 0.0) - (
-            phi * big_phi * zz[t - s - 1] if t >= s + 1 else 0.0)
-        ma = theta * e[t - 1] + (big_theta * e[t - s] if t >= s else 0.0) + (
-            theta * big_theta * e[t - s - 1] if t >= s + 1 else 0.0)
-        zz.append(ar + ma)
-        e.append(0.0)
-    future = np.asarray(zz[len(zs):]) * scale
-    return y[-1] + np.cumsum(future)
+    """The :func:`sarima_forecasts` of one series."""
+    return sarima_forecasts([values], steps, season, max_iter)[0]
 
 
 def sarima_series_eval(history: DataFrame, holdout: int = 8, season: int = 52,
                        spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Per-series seasonal ARIMA holdout scores; series of at most holdout+60 rows are skipped."""
-    def fit_forecast(dates, values, future_dates):
-        return sarima_fit_forecast(values, len(future_dates), season)
+    def fit_forecast(series):
+        return sarima_forecasts([values for _, values, _ in series], holdout, season)
     return per_series_holdout_eval(history, fit_forecast, "SARIMA", holdout, holdout + 60, spec)
 
 
@@ -240,7 +258,10 @@ def decomposition_series_eval(history: DataFrame, holiday_days: DataFrame, holdo
         by_name.setdefault(r["holiday"], []).append(r["day"])
     days = {k: np.array(sorted(v), dtype="datetime64[D]") for k, v in by_name.items()}
 
-    def fit_forecast(dates, values, future_dates):
-        return decomposition_fit_forecast(dates, values, future_dates, days)
+    def fit_forecast(series):
+        for dates, values, future_dates in series:
+            try:
+                yield decomposition_fit_forecast(dates, values, future_dates, days)
+            except Exception as exc:
+                yield exc
     return per_series_holdout_eval(history, fit_forecast, "decomposition", holdout, holdout + 20, spec)
-
