@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -198,10 +199,9 @@ def _ridge(X: np.ndarray, y: np.ndarray, penalty: np.ndarray, w: np.ndarray | No
     return np.linalg.solve(A, b)
 
 
-def decomposition_fit_forecast(dates: np.ndarray, values: np.ndarray, future_dates: np.ndarray,
-                               holiday_days: dict[str, np.ndarray], n_changepoints: int = 25,
-                               yearly_order: int = 10, iterations: int = 4) -> np.ndarray:
-    """Trend x (1 + yearly seasonality + holidays), fitted by alternating ridge regressions.
+def decomposition_design(dates: np.ndarray, future_dates: np.ndarray, holiday_days: dict[str, np.ndarray],
+                         n_changepoints: int = 25, yearly_order: int = 10) -> tuple[np.ndarray, ...]:
+    """The trend columns and their penalty, and the columns of seasonality and holidays, of all dates.
 
     A week (the seven days ending on its date) carries a holiday when any of
     the holiday's affected days falls inside it.
@@ -212,9 +212,6 @@ def decomposition_fit_forecast(dates: np.ndarray, values: np.ndarray, future_dat
     n = len(dates)
     span = days[n - 1] - days[0] or 1.0
     t = (days - days[0]) / span
-    y = np.asarray(values, dtype=float)
-    y_scale = np.max(np.abs(y)) or 1.0
-    ys = y / y_scale
 
     cps = np.quantile(t[:n], np.linspace(0, 0.8, n_changepoints + 1)[1:]) if n > 2 else np.array([])
     trend_X = np.column_stack([np.ones(len(t)), t] + [np.maximum(t - c, 0.0) for c in cps])
@@ -223,15 +220,26 @@ def decomposition_fit_forecast(dates: np.ndarray, values: np.ndarray, future_dat
     season_X = _fourier(days + (day0 - np.datetime64("1970-01-01")).astype(float), 365.25, yearly_order)
     hol_cols = []
     for name, hd in sorted(holiday_days.items()):
-        hd = np.asarray(hd, dtype="datetime64[D]")
+        hd = np.sort(np.asarray(hd, dtype="datetime64[D]"))
         week_start = d_all - np.timedelta64(6, "D")
-        hit = np.array([np.any((hd >= a) & (hd <= b)) for a, b in zip(week_start, d_all)], dtype=float)
+        hit = (np.searchsorted(hd, d_all, "right") > np.searchsorted(hd, week_start, "left")).astype(float)
         if hit[:n].any():
             hol_cols.append(hit)
-    mult_X = np.column_stack([season_X] + hol_cols) if hol_cols else season_X
+    return trend_X, trend_pen, np.column_stack([season_X] + hol_cols) if hol_cols else season_X
+
+
+def decomposition_fit_forecast(dates: np.ndarray, values: np.ndarray, future_dates: np.ndarray,
+                               holiday_days: dict[str, np.ndarray], iterations: int = 4,
+                               design: Callable = decomposition_design) -> np.ndarray:
+    """Trend x (1 + yearly seasonality + holidays), fitted by alternating ridge regressions."""
+    trend_X, trend_pen, mult_X = design(dates, future_dates, holiday_days)
+    n = len(dates)
+    y = np.asarray(values, dtype=float)
+    y_scale = np.max(np.abs(y)) or 1.0
+    ys = y / y_scale
     mult_pen = np.full(mult_X.shape[1], 1.0 / 10.0)
 
-    s = np.zeros(len(t))
+    s = np.zeros(len(trend_X))
     for _ in range(iterations):
         denom = 1.0 + s[:n]
         safe = np.where(np.abs(denom) < 1e-3, 1e-3, denom)
@@ -259,9 +267,17 @@ def decomposition_series_eval(history: DataFrame, holiday_days: DataFrame, holdo
     days = {k: np.array(sorted(v), dtype="datetime64[D]") for k, v in by_name.items()}
 
     def fit_forecast(series):
+        # Most series share their dates, and with them the columns of the regressions.
+        @lru_cache(maxsize=64)
+        def of_dates(fitted: bytes, future: bytes):
+            return decomposition_design(np.frombuffer(fitted, "datetime64[D]"), np.frombuffer(future, "datetime64[D]"), days)
+
+        def design(dates, future_dates, _):
+            return of_dates(dates.astype("datetime64[D]").tobytes(), future_dates.astype("datetime64[D]").tobytes())
+
         for dates, values, future_dates in series:
             try:
-                yield decomposition_fit_forecast(dates, values, future_dates, days)
+                yield decomposition_fit_forecast(dates, values, future_dates, days, design=design)
             except Exception as exc:
                 yield exc
     return per_series_holdout_eval(history, fit_forecast, "decomposition", holdout, holdout + 20, spec)
