@@ -107,23 +107,20 @@ def _store_levels(history: DataFrame, spec: PanelSpec, by: tuple[str, ...], memb
 def _exact_hierarchical_stats(history: DataFrame, spec: PanelSpec, by: tuple[str, ...],
                               member_of: Column | None = None) -> DataFrame:
     """Series and stores have bounded numbers of rows and are sorted where a store's rows
-    meet. For departments and the whole table, each row is listed once per level under
-    non-null keys (0 where a level ignores a key) for the two-pass median; the unused
-    keys become null again at the end."""
+    meet. For departments and the whole table, rows are counted once by department and
+    group for the two-pass median, and the counts go to both levels under
+    non-null keys (0 where a level ignores a key); the unused key becomes null again at the end."""
     history = history.filter(F.col(spec.target).isNotNull())
     small = _store_levels(history, spec, by, member_of)
-    if member_of is not None:
-        history = history.withColumn(by[0], F.explode(member_of))
-    d = F.col(spec.dept)
-    zero_s, zero_d = F.lit(0).cast("bigint"), F.lit(0).cast("int")
-    levels = F.array(
-        F.struct(F.lit("dept").alias("level"), zero_s.alias("_s"), d.alias("_d")),
-        F.struct(F.lit("global").alias("level"), zero_s.alias("_s"), zero_d.alias("_d")))
-    rows = history.select(*by, F.col(spec.target).alias("_y"), F.explode(levels).alias("_l")) \
-        .select(*by, "_y", "_l.level", "_l._s", "_l._d")
-    keys = [*by, "level", "_s", "_d"]
-    out = exact_median_by(rows, keys, "_y", "median",
-                          extra={"rows": F.count(F.lit(1)).cast("bigint"), "mean": F.avg("_v")})
+    kinds = [*by, "_dept"] if member_of is None else ["_in", "_dept"]
+    rows = history.select(*(by if member_of is None else [member_of.alias("_in")]), F.col(spec.dept).alias("_dept"), F.col(spec.target).alias("_y"))
+
+    def levels(*members: Column) -> Column:
+        return F.array(F.struct(*members, F.lit("dept").alias("level"), F.col("_dept").alias("_d")),
+                       F.struct(*members, F.lit("global").alias("level"), F.lit(0).cast("int").alias("_d")))
+
+    groups = levels(*map(F.col, by)) if member_of is None else F.flatten(F.transform("_in", lambda m: levels(m.alias(by[0]))))
+    out = exact_median_by(rows, [*by, "level", "_d"], "_y", "median", kinds=kinds, groups=groups)
     return small.unionByName(out.select(
         "level", *by,
         F.lit(None).cast(history.schema[spec.store].dataType).alias(spec.store),

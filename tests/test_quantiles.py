@@ -29,3 +29,14 @@ def test_median_columns_one_row_even_when_empty(spark):
     assert len(row) == 1 and row[0].a is None and row[0].b == 2.0
     empty = exact_median_columns(df.filter(F.lit(False)), ["a", "b"]).collect()
     assert len(empty) == 1 and empty[0].a is None
+
+
+def test_rows_of_several_groups_are_counted_once(spark):
+    rng = np.random.default_rng(5)
+    rows = [(k % 3, float(v)) for k, v in enumerate(rng.lognormal(3, 2, 3000) * rng.choice([-1, 1], 3000))]
+    groups = F.array(F.struct(F.col("kind").alias("g")), F.struct(F.lit(9).alias("g")))
+    medians = exact_median_by(spark.createDataFrame(rows, "kind int, v double"), ["g"], "v", kinds=["kind"], groups=groups)
+    got = {r.g: (r.rows, r["mean"], r["median"]) for r in medians.collect()}
+    for g in (0, 1, 2, 9):
+        values = [v for kind, v in rows if g in (kind, 9)]
+        assert got[g] == pytest.approx((len(values), np.mean(values), np.median(values)), rel=1e-9)
