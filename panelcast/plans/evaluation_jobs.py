@@ -8,12 +8,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.operators.folds import distinct_dates, expanding_folds, fold_rows, folds_frame, series_positions
+from panelcast.operators.folds import Fold, distinct_dates, expanding_folds, fold_rows, folds_frame, series_positions
 from panelcast.operators.metrics import clip_negative, mae as _mae, metric_report as _report, \
     metric_report_exprs, model_comparison as _compare, wmae_expr
 from panelcast.operators.metrics import fold_summary as _fold_summary
 from panelcast.plans import common
-from panelcast.plans.backtest import seasonal_naive_backtest as _snb, seasonal_naive_fold_forecasts, seasonal_naive_scores
+from panelcast.plans.backtest import (fold_statistics, seasonal_naive_backtest as _snb, seasonal_naive_fold_forecasts,
+                                      seasonal_naive_scores)
 from panelcast.spec import DEFAULT_SPEC as S
 
 log = logging.getLogger("panelcast")
@@ -103,13 +104,10 @@ def mean_series_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_score_summary(lag_row_series_eval(common.history(spark, data_dir, materialize=True), 8, 68))
 
 
-def series_median_fold_results(history: DataFrame, n_folds: int = 3, v: int = 8) -> DataFrame:
-    """Backtest of the store-department median forecast: fold and wmae per fold."""
-    folds = expanding_folds(distinct_dates(history), n_folds, v)
-    train = fold_rows(history, folds, "train")
-    valid = fold_rows(history, folds, "valid")
-    med = train.groupBy("fold", *S.keys).agg(F.median(S.target).alias("forecast"))
-    fc = valid.select("fold", *S.series_time, S.holiday, F.col(S.target).alias("actual")) \
+def series_median_fold_results(history: DataFrame, folds: list[Fold], stats: DataFrame) -> DataFrame:
+    """Backtest of the store-department median forecast, read from the statistics of the folds: fold and wmae per fold."""
+    med = stats.filter("level = 'store_dept'").select("fold", *S.keys, F.col("median").alias("forecast"))
+    fc = fold_rows(history, folds, "valid").select("fold", *S.series_time, S.holiday, F.col(S.target).alias("actual")) \
         .join(med, ["fold", *S.keys], "left")
     return fc.groupBy("fold").agg(*metric_report_exprs("actual", "forecast", S.holiday, S.holiday_weight))
 
@@ -117,8 +115,10 @@ def series_median_fold_results(history: DataFrame, n_folds: int = 3, v: int = 8)
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the seasonal-naive and series-median backtests by mean fold WMAE."""
     h = common.history(spark, data_dir, materialize=True)
-    naive = _snb(h, 3, 8).select(F.lit("seasonal_naive").alias("model"), "fold", "wmae")
-    med = series_median_fold_results(h).select(F.lit("series_median").alias("model"), "fold", "wmae")
+    folds = expanding_folds(distinct_dates(h), 3, 8)
+    stats = fold_statistics(h, folds)
+    naive = seasonal_naive_scores(h, folds, stats=stats).select(F.lit("seasonal_naive").alias("model"), "fold", "wmae")
+    med = series_median_fold_results(h, folds, stats).select(F.lit("series_median").alias("model"), "fold", "wmae")
     return _compare(naive.unionByName(med)).select("model", "folds", "cv_wmae_mean", "rank", "is_best")
 
 
