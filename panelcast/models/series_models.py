@@ -96,7 +96,7 @@ def _nelder_mead(f: Callable, count: int, size: int, max_iter: int = 80, step: f
     vals = np.column_stack([f(every, pts[:, i]) for i in range(size + 1)])
     active = every
     for _ in range(max_iter):
-        order = np.argsort(vals[active], axis=1, kind="stable")
+        order = np.argsort(vals[active], axis=1)
         p, v = np.take_along_axis(pts[active], order[:, :, None], axis=1), np.take_along_axis(vals[active], order, axis=1)
         pts[active], vals[active] = p, v
         going = np.abs(v[:, -1] - v[:, 0]) > tol * (np.abs(v[:, 0]) + tol)
@@ -132,13 +132,13 @@ def _sarima_residuals(z: np.ndarray, params: np.ndarray, s: int) -> np.ndarray:
     phi, theta, big_phi, big_theta = params.T
     first = s + 1
     e = np.zeros_like(z)
-    e[first:] = z[first:] - phi * z[first - 1:-1] - big_phi * z[1:-s] + phi * big_phi * z[:-first]
+    e[first:] = z[first:] - (phi * z[first - 1:-1] + big_phi * z[1:-s] - phi * big_phi * z[:-first])
     # Errors of a season ago are known for a whole season; only the last error is taken step by step.
     for start in range(first, len(z), s):
         end = min(start + s, len(z))
-        e[start:end] -= big_theta * e[start - s:end - s]
+        season, before = big_theta * e[start - s:end - s], theta * big_theta * e[start - first:end - first]
         for t in range(start, end):
-            e[t] -= theta * (e[t - 1] + big_theta * e[t - first])
+            e[t] -= theta * e[t - 1] + season[t - start] + before[t - start]
     return e
 
 
@@ -150,7 +150,7 @@ def sarima_forecasts(series: list[np.ndarray], steps: int, season: int = 52, max
     """
     s, count = season, len(series)
     zs = np.zeros((s + max(map(len, series)), count))
-    scale = np.ones(count)
+    scale, lengths = np.ones(count), np.array([len(y) - 1 for y in series])
     for i, y in enumerate(series):
         z = np.diff(np.asarray(y, dtype=float))
         scale[i] = np.std(z) or 1.0
@@ -158,7 +158,7 @@ def sarima_forecasts(series: list[np.ndarray], steps: int, season: int = 52, max
 
     def css(which, params):
         e = _sarima_residuals(zs if len(which) == count else zs[:, which], params, s)
-        v = np.einsum("ij,ij->j", e, e)
+        v = np.array([own[-n:] @ own[-n:] for own, n in zip(np.ascontiguousarray(e.T), lengths[which])])
         return np.where(np.isfinite(v), v, 1e300)
 
     with np.errstate(all="ignore"):
