@@ -16,7 +16,7 @@ from panelcast.operators.lags import add_calendar_lags, add_rolling, add_row_lag
     tail_statistics
 from panelcast.operators.stats import aggregate_lookup, hierarchical_stats
 from panelcast.plans import common
-from panelcast.session import cut_lineage, new_output_dir
+from panelcast.session import cut_lineage, new_output_dir, stored
 from panelcast.sources.tables import write_table
 from panelcast.spec import DEFAULT_SPEC, MARKDOWN_COLUMNS, STORE_MEDIAN_COLUMNS
 
@@ -165,8 +165,8 @@ def aggregate_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_matrix_unfilled(spark: SparkSession, data_dir: str) -> DataFrame:
-    h = common.history(spark, data_dir)
-    stats = hierarchical_stats(h)
+    h = common.history(spark, data_dir, materialize=True)
+    stats = stored(hierarchical_stats(h), "series-statistics")
     return training_matrix(h, common.covariates(spark, data_dir), common.stores(spark, data_dir), stats)
 
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.operators.impute import counted
 from panelcast.operators.quantiles import exact_median_by, exact_median_columns
 
 
@@ -40,3 +41,24 @@ def test_rows_of_several_groups_are_counted_once(spark):
     for g in (0, 1, 2, 9):
         values = [v for kind, v in rows if g in (kind, 9)]
         assert got[g] == pytest.approx((len(values), np.mean(values), np.median(values)), rel=1e-9)
+
+
+def test_column_medians_count_each_row_as_often_as_it_occurs(spark):
+    """Made-up rows of two groups with ties, signs, missing values and a column without any."""
+    rng = np.random.default_rng(5)
+    rows = [(int(g), float(a), None if a > 40 else float(b), None, int(n))
+            for g, a, b, n in zip(rng.integers(0, 2, 400), rng.integers(-50, 50, 400), rng.normal(0, 1000, 400), rng.integers(1, 30, 400))]
+    df = spark.createDataFrame(rows, "g int, a double, b double, c double, n long").repartition(5)
+    for keys, groups in (([], [None]), (["g"], [0, 1])):
+        got = {r["g"] if keys else None: r for r in exact_median_columns(df, ["a", "b", "c"], keys, "n").collect()}
+        for group in groups:
+            mine = [r for r in rows if group is None or r[0] == group]
+            for place, name in ((1, "a"), (2, "b")):
+                assert got[group][name] == np.median([r[place] for r in mine if r[place] is not None for _ in range(r[4])])
+            assert got[group]["c"] is None
+
+
+def test_fill_medians_read_one_row_a_store_and_week(spark):
+    """Thirty made-up departments share the covariates of their store and week."""
+    rows = spark.range(3 * 4 * 30).selectExpr("id % 3 AS Store", "CAST(id % 12 AS DOUBLE) AS CPI")
+    assert sorted(r["_rows"] for r in counted(rows, ["Store", "CPI"]).collect()) == [30] * 12
